@@ -34,3 +34,27 @@ def number_rows(df: DataFrame, order: list, name: str = "rank", reliable: bool =
         .withColumn(name, (F.col("__offset") + F.col(local)).cast("bigint"))
         .drop(part, local, "__offset")
     )
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add `name` = the greatest `value` among rows with a lower `order`; NULL for the first row.
+
+    `order` must be unique. Each range partition takes the maximum of its own
+    earlier rows and the maximum of every earlier partition, read from a
+    table of one row per partition.
+    """
+    part = "__part"
+    spread = df.repartitionByRange(order).withColumn(part, F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    spread = spread.checkpoint(eager=True)
+    within = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = spread.withColumn("__local", F.max(value).over(within))
+    tops = spread.groupBy(part).agg(F.max(value).alias("__top"))
+    before = tops.select(
+        part, F.max("__top").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier")
+    )
+    return (
+        local.join(F.broadcast(before), part)
+        .withColumn(name, F.greatest("__local", "__earlier"))
+        .drop(part, "__local", "__earlier")
+    )
