@@ -16,7 +16,7 @@ from feedsync import audits
 from feedsync.operators import counts, dictionary, items, versions
 from feedsync.plans import changes as change_plan
 from feedsync.plans import exports
-from feedsync.plans import imports as import_plan
+from feedsync.plans import imports as import_steps
 from feedsync.plans import tag_deletes as tag_delete_plan
 from feedsync.schemas import CHANGE_SCHEMA, FEED_COLUMNS, KEY, TAG_DELETE_SCHEMA
 from feedsync.session import configure
@@ -50,8 +50,8 @@ def tag_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TAG_DELETE_SCHEMA).parquet(f"{folder.rstrip('/')}/tag_deletes.parquet")
 
 
-def import_run(spark: SparkSession, folder: str) -> import_plan.ImportRun:
-    return import_plan.import_documents(yaml_files(spark, folder), tables(spark, folder))
+def import_run(spark: SparkSession, folder: str) -> import_steps.ImportRun:
+    return import_steps.import_documents(yaml_files(spark, folder), tables(spark, folder))
 
 
 def change_run(spark: SparkSession, folder: str) -> change_plan.ChangeRun:
@@ -120,7 +120,7 @@ def affected_tags(spark: SparkSession, folder: str) -> DataFrame:
     return import_run(spark, folder).affected_tags
 
 
-def import_plan_actions(spark: SparkSession, folder: str) -> DataFrame:
+def import_plan(spark: SparkSession, folder: str) -> DataFrame:
     return import_run(spark, folder).plan
 
 
@@ -161,15 +161,12 @@ def ordered_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds holding the smallest dictionary id (a one-value aggregate read on the driver)."""
     t = tables(spark, folder)
-    smallest = t.tags.agg(F.min("id").alias("id"))
-    # The parameter is a one-row aggregate, so the membership test is a
-    # cross join against a single row followed by a filter.
-    return (
-        t.feeds.crossJoin(F.broadcast(smallest))
-        .where(F.array_contains("tags", F.col("id")))
-        .select(*FEED_COLUMNS)
-    )
+    smallest = t.tags.agg(F.min("id")).first()[0]
+    if smallest is None:
+        return t.feeds.limit(0)
+    return dictionary.filter_by_tag(t.feeds, smallest).select(*FEED_COLUMNS)
 
 
 def filter_by_tag_name(spark: SparkSession, folder: str) -> DataFrame:

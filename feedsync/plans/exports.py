@@ -172,3 +172,57 @@ def write_documents(tables: Tables, output: str, style: str = QUOTED) -> None:
     lines.select("resource_name", F.col("__line").alias("value")).write.mode("errorifexists").partitionBy(
         "resource_name"
     ).text(output)
+
+
+def moved_resources(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Resources whose stored version rose, or that gained a version row."""
+    old = before.select("resource_name", F.col("version_datetime").alias("__before"))
+    joined = after.join(old, "resource_name", "left")
+    moved = F.col("__before").isNull() | (F.col("version_datetime") > F.col("__before"))
+    return joined.where(moved).select("resource_name")
+
+
+def export_changed(before_states: DataFrame, after: Tables, style: str = PLAIN) -> DataFrame:
+    """Documents of the resources whose version moved between `before_states` and `after`."""
+    moved = moved_resources(before_states, after.states)
+    return export_documents(after, style).join(moved, "resource_name", "left_semi")
+
+
+def sync_round_trip(tables: Tables) -> DataFrame:
+    """Export every resource, import the exports into the same tables, and report what changed.
+
+    Each export becomes one landed file stamped with the resource's version;
+    the import runs exactly as for landed documents. changed_feeds counts the
+    resource's feeds whose payload or decoded tag names differ afterwards,
+    NULL tags counting as [].
+    """
+    from feedsync.operators.dictionary import decode_tags
+    from feedsync.plans.imports import import_documents
+
+    documents = export_documents(tables, QUOTED)
+    files = documents.select(
+        F.concat(F.lit("export/resource_name="), F.col("resource_name"), F.lit("/document.yaml")).alias("path"),
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        F.octet_length("value").cast("bigint").alias("size_bytes"),
+        F.col("value").alias("content"),
+    )
+    run = import_documents(files, tables)
+    compared = ["name", "youtube_url", "description", "author_name", "author_wikipedia_fr_url", "tag_names"]
+    dictionary = run.dictionary
+    before = decode_tags(tables.feeds, dictionary).select(
+        "resource_name", "slug", F.struct(*compared).alias("__before")
+    )
+    after = decode_tags(run.feeds, dictionary).select("resource_name", "slug", F.struct(*compared).alias("__after"))
+    differing = (
+        before.join(after, ["resource_name", "slug"], "full")
+        .where(~F.col("__before").eqNullSafe(F.col("__after")))
+        .groupBy("resource_name")
+        .agg(F.count(F.lit(1)).alias("__changed"))
+    )
+    status = run.decisions.select("resource_name", "status")
+    return (
+        tables.states.select("resource_name")
+        .join(status, "resource_name", "left")
+        .join(differing, "resource_name", "left")
+        .select("resource_name", "status", F.coalesce("__changed", F.lit(0)).cast("bigint").alias("changed_feeds"))
+    )
