@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from feedsync.functions.columns import ordered_collect
 from feedsync.operators.counts import feed_counts_by_id, tag_counts
@@ -61,7 +62,7 @@ def duplicate_tag_names(tags: DataFrame) -> DataFrame:
     return grouped.select("name", "ids", F.size("ids").cast("int").alias("n_ids")).where(F.col("n_ids") >= 2)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Surrounding white space removed and Unicode full case folding applied; accents kept."""
     return names.map(lambda s: None if s is None else s.strip().casefold())

@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import io
+import os
+import tempfile
+import zipfile
+
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[int] = set()
+
 # Times are UTC wall-clock values; adaptive execution re-plans joins and
 # splits skewed shuffle partitions at run time.
 SESSION_CONF = {
@@ -16,19 +23,45 @@ SESSION_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the operators assume to an existing session."""
+    """Apply the runtime settings the operators assume to an existing session and ship the package."""
     for key, value in SESSION_CONF.items():
         if key != "spark.ui.enabled":
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers, as `--py-files` would.
+
+    The package is zipped once per SparkContext and added with addPyFile,
+    which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(root)))
+    folder = tempfile.mkdtemp(prefix="feedsync-code-")
+    path = os.path.join(folder, "feedsync.zip")
+    with open(path, "wb") as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session for local runs and tests."""
     builder = SparkSession.builder.master(master).config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    return configure(builder.getOrCreate())
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
