@@ -237,3 +237,107 @@ def late_changes(changes: DataFrame) -> DataFrame:
     late = with_max.where(F.col("change_ts") < F.col("__newest"))
     lateness = F.unix_micros(F.col("__newest").cast("timestamp")) - F.unix_micros(F.col("change_ts").cast("timestamp"))
     return late.select("seq", "resource_name", "slug", "change_ts", lateness.cast("bigint").alias("lateness_us"))
+
+
+# Columns kept of every distinct delivered change row, to continue the log in later batches.
+LOG_COLUMNS = ["seq", "change_ts", "op", "resource_name", "slug", "valid"]
+
+
+def log_rows(deduplicated: DataFrame) -> DataFrame:
+    """The kept columns of deduplicated change rows: op normalised, `valid` when no rule is broken."""
+    checked = with_rules(deduplicated)
+    return checked.select(
+        "seq", "change_ts", normalized_op(F.col("op")).alias("op"), "resource_name", "slug",
+        (F.size("rules") == 0).alias("valid"),
+    )
+
+
+@dataclass
+class IncrementalChangeRun:
+    """One batch of the change log applied on top of the batches applied before it.
+
+    `history` holds the log rows (LOG_COLUMNS) of every earlier batch and
+    `base_keys` the feed keys stored when the log started. A key's applied
+    change is kept unless the batch brings a valid change with a higher
+    (change_ts, seq), so a late change never overrides a newer one; a seq
+    already in the history is a repeated delivery and is ignored.
+    Effectiveness for versions is decided by walking each touched key's whole
+    valid history, so a late upsert can make a later delete effective, as in
+    applying the whole log at once.
+    """
+
+    changes: DataFrame
+    tables: Tables
+    base_keys: DataFrame
+    history: DataFrame
+
+    @cached_property
+    def deduplicated(self) -> DataFrame:
+        return dedupe_changes(self.changes).join(self.history.select("seq"), "seq", "left_anti")
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return log_rows(self.deduplicated)
+
+    @cached_property
+    def quarantined(self) -> DataFrame:
+        checked = with_rules(self.deduplicated)
+        return checked.where(F.size("rules") > 0)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return valid_changes(self.deduplicated, deduplicated=True)
+
+    @cached_property
+    def upserts(self) -> DataFrame:
+        return self.valid.where(F.col("op") == F.lit(UPSERT))
+
+    @cached_property
+    def new_tags(self) -> DataFrame:
+        occurrences = self.upserts.select("seq", F.posexplode("tag_names").alias("tag_pos", "name"))
+        return new_names(occurrences, self.tables.tags, NAME_ORDER)
+
+    @cached_property
+    def interned(self) -> DataFrame:
+        return intern_names(self.tables.tags, self.new_tags)
+
+    @cached_property
+    def applying(self) -> DataFrame:
+        """Deciding batch changes that are newer than the key's newest earlier valid change."""
+        clock = (
+            self.history.where(F.col("valid"))
+            .groupBy(*KEY)
+            .agg(F.max(F.struct(*CHANGE_ORDER)).alias("__clock"))
+        )
+        deciding = deciding_changes(self.valid)
+        return deciding.join(clock, KEY, "left").where(
+            F.col("__clock").isNull() | (F.struct(*CHANGE_ORDER) > F.col("__clock"))
+        ).drop("__clock")
+
+    @cached_property
+    def feeds(self) -> DataFrame:
+        incoming = incoming_rows(self.applying.where(F.col("op") == F.lit(UPSERT)), self.interned)
+        kept = self.tables.feeds.join(self.applying.select(*KEY), KEY, "left_anti")
+        return kept.select(*FEED_COLUMNS).unionByName(incoming)
+
+    @cached_property
+    def touched_ids(self) -> DataFrame:
+        changed_keys = self.valid.select(*KEY).distinct()
+        old = self.tables.feeds.join(changed_keys, KEY, "left_semi").select(F.explode("tags").alias("id"))
+        names = self.upserts.select(F.explode("tag_names").alias("name")).distinct()
+        new = names.join(lowest_ids(self.interned), "name").select("id")
+        return old.unionByName(new).distinct()
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        return refresh_tag_counts(self.feeds, self.interned, self.touched_ids)
+
+    @cached_property
+    def states(self) -> DataFrame:
+        keys = self.valid.select(*KEY).distinct()
+        earlier = self.history.where(F.col("valid")).join(keys, KEY, "left_semi").select(*KEY, *CHANGE_ORDER, "op")
+        walk = earlier.unionByName(self.valid.select(*KEY, *CHANGE_ORDER, "op"))
+        return raise_versions(self.tables.states, effective_changes(walk, self.base_keys), "change_ts")
+
+    def result(self) -> Tables:
+        return Tables(self.feeds, self.dictionary, self.states)

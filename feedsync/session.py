@@ -26,7 +26,7 @@ SESSION_CONF = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the operators assume to an existing session and ship the package."""
     for key, value in SESSION_CONF.items():
-        if key != "spark.ui.enabled":
+        if not key.startswith("spark.ui."):
             spark.conf.set(key, value)
     ship_package(spark)
     return spark
@@ -68,11 +68,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, registered for checkpoint().
 
-    Lineage cuts and streaming state live there, so it must be a folder every
-    executor can reach; the library never falls back to a local temporary one.
+    Lineage cuts, stream progress and stream table stores live there, so on a
+    cluster it must be a folder every executor can reach, and the library
+    refuses to run without it. Only a local-mode session without the setting
+    gets a fresh folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        folder = tempfile.mkdtemp(prefix="feedsync-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    folder = folder.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder

@@ -74,46 +74,65 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def generations(spark: SparkSession, store: str) -> list[int]:
-    """Numbers of the complete generations in a store, ascending."""
-    fs, hpath, jvm = _fs(spark, store)
+_GENERATION = re.compile(r"set-(\d+)(?:-r\d+)?")
+
+
+def _complete_folders(spark: SparkSession, store: str) -> dict[int, str]:
+    """Generation number to the folder of a complete write of it."""
+    fs, hpath, _ = _fs(spark, store)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(hpath):
-        m = re.fullmatch(r"set-(\d+)", status.getPath().getName())
-        if m and _exists(spark, f"{store.rstrip('/')}/{m.group(0)}/{STATES}/_SUCCESS"):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        name = status.getPath().getName()
+        m = _GENERATION.fullmatch(name)
+        if m and _exists(spark, f"{store.rstrip('/')}/{name}/{STATES}/_SUCCESS"):
+            found.setdefault(int(m.group(1)), f"{store.rstrip('/')}/{name}")
+    return found
+
+
+def generations(spark: SparkSession, store: str) -> list[int]:
+    """Numbers of the complete generations in a store, ascending."""
+    return sorted(_complete_folders(spark, store))
+
+
+def generation_folder(spark: SparkSession, store: str, generation: int) -> str | None:
+    """Folder of a complete write of `generation`, or None."""
+    return _complete_folders(spark, store).get(generation)
 
 
-def read_store(spark: SparkSession, store: str) -> Tables:
-    """Read the newest complete generation of a table store."""
-    done = generations(spark, store)
+def read_store(spark: SparkSession, store: str, generation: int | None = None) -> Tables:
+    """Read the newest complete generation of a table store, or the given one."""
+    done = _complete_folders(spark, store)
     if not done:
         raise FileNotFoundError(f"no complete table set under {store}")
-    return read_table_folder(spark, f"{store.rstrip('/')}/set-{done[-1]}", suffix="")
+    folder = done[max(done) if generation is None else generation]
+    return read_table_folder(spark, folder, suffix="")
 
 
-def write_tables(tables: Tables, store: str, generation: int | None = None) -> str:
+def write_tables(tables: Tables, store: str, generation: int | None = None, extras: dict | None = None) -> str:
     """Write a new complete generation; resource_states goes last.
 
-    Returns the folder of the new generation. Nothing existing is overwritten:
-    the generation number is one above the highest folder present, complete
-    or not, unless given.
+    Returns the folder of the new generation. Nothing existing is touched: the
+    generation number is one above the highest present unless given, and an
+    unfinished earlier attempt at the same number is left where it is while
+    the new attempt goes to `set-<n>-r<k>`. `extras` (name to DataFrame), such
+    as per-file decisions, are written into the folder before the tables.
     """
     spark = tables.feeds.sparkSession
     store = store.rstrip("/")
+    fs, hpath, _ = _fs(spark, store)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
     if generation is None:
-        fs, hpath, _ = _fs(spark, store)
-        used = [-1]
-        if fs.exists(hpath):
-            for status in fs.listStatus(hpath):
-                m = re.fullmatch(r"set-(\d+)", status.getPath().getName())
-                if m:
-                    used.append(int(m.group(1)))
-        generation = max(used) + 1
+        used = [int(m.group(1)) for m in map(_GENERATION.fullmatch, names) if m]
+        generation = max(used, default=-1) + 1
     target = f"{store}/set-{generation}"
+    attempt = 0
+    while target.rsplit("/", 1)[1] in names:
+        attempt += 1
+        target = f"{store}/set-{generation}-r{attempt}"
+    for name, frame in (extras or {}).items():
+        frame.write.mode("errorifexists").parquet(f"{target}/{name}")
     # Sorting by key within files keeps Parquet min/max statistics useful for
     # key lookups without adding a shuffle.
     tables.feeds.sortWithinPartitions("resource_name", "slug").write.mode("errorifexists").parquet(f"{target}/{FEEDS}")
