@@ -157,3 +157,131 @@ def export_plain(folder):
             )
         out[state["resource_name"]] = text.strip()
     return out
+
+
+ITEM_RULES = [("slug", 100), ("name", 100), ("youtube_url", 2000), ("author_name", 200), ("author_wikipedia_fr_url", 2000)]
+
+
+def item_rows(doc):
+    out = []
+    for pos, item in enumerate(doc["feeds"] or []):
+        author = item["author"] or {}
+        out.append(
+            {
+                "resource_name": doc["resource_name"],
+                "slug": item["slug"],
+                "yaml_position": pos,
+                "name": item["name"],
+                "youtube_url": item["youtube_url"],
+                "description": item["description"],
+                "author_name": author.get("name"),
+                "author_wikipedia_fr_url": author.get("wikipedia_fr_url"),
+                "tag_names": list(item["tags"] or []),
+            }
+        )
+    return out
+
+
+def document_valid(doc):
+    if doc["error"] is not None:
+        return False
+    if doc["resource_name"] is not None and len(doc["resource_name"]) > 100:
+        return False
+    for item in item_rows(doc):
+        if item["slug"] is None or item["name"] is None or any(t is None for t in item["tag_names"]):
+            return False
+        if any(item[c] is not None and len(item[c]) > limit for c, limit in ITEM_RULES):
+            return False
+    return True
+
+
+def import_documents(folder, documents, landing_order=False):
+    """(decisions, feeds, dictionary, states) of an import of parsed `documents` (read_documents rows).
+
+    With landing_order, files are applied one by one in (modified_at, path)
+    order against the version current at that point; otherwise each is
+    gated against the stored version and winners go by (version, path, position).
+    """
+    landed = {r["path"]: r["modified_at"] for r in load(folder, "yaml_files")}
+    feeds = {(r["resource_name"], r["slug"]): r for r in load(folder, "feed_rows")}
+    stored_tags = {r["id"]: dict(r) for r in load(folder, "feed_tags")}
+    tags = {i: dict(r) for i, r in stored_tags.items()}
+    stored = {r["resource_name"]: r["version_datetime"] for r in load(folder, "resource_states")}
+    current = dict(stored)
+    decisions = {}
+    order = sorted(documents, key=lambda d: (landed[d["path"]], d["path"]))
+    for doc in order:
+        gate = current if landing_order else stored
+        have = gate.get(doc["resource_name"])
+        if not document_valid(doc):
+            status = "invalid"
+        elif have is None or have <= doc["version"]:
+            status = "accepted"
+            if landing_order:
+                current[doc["resource_name"]] = doc["version"]
+        else:
+            status = "conflict"
+        decisions[doc["path"]] = (doc["resource_name"], doc["version"], have, status)
+    accepted = [d for d in documents if decisions[d["path"]][3] == "accepted"]
+    if landing_order:
+        accepted.sort(key=lambda d: (landed[d["path"]], d["path"]))
+        name_key = lambda d, i: (landed[d["path"]], d["path"], i["yaml_position"])
+        win_key = name_key
+    else:
+        name_key = lambda d, i: (d["version"], d["resource_name"], d["path"], i["yaml_position"])
+        win_key = lambda d, i: (d["version"], d["path"], i["yaml_position"])
+    occurrences = sorted(((name_key(d, i), i) for d in accepted for i in item_rows(d)), key=lambda p: p[0])
+    lowest = {}
+    for i in sorted(tags):
+        lowest.setdefault(tags[i]["name"], i)
+    top = max(tags, default=0)
+    new_ids = set()
+    for _, item in occurrences:
+        for name in item["tag_names"]:
+            if name not in lowest:
+                top += 1
+                lowest[name] = top
+                new_ids.add(top)
+                tags[top] = {"id": top, "name": name, "feed_counts": 0}
+    winners = {}
+    steps = {}
+    for d in accepted:
+        for item in item_rows(d):
+            key = (item["resource_name"], item["slug"])
+            row = {c: item[c] for c in FEED if c != "tags"}
+            row["tags"] = [lowest[n] for n in item["tag_names"]]
+            k = win_key(d, item)
+            if key not in winners or winners[key][0] < k:
+                winners[key] = (k, row)
+            per_file = steps.setdefault(key, {})
+            f = (landed[d["path"]], d["path"])
+            if f not in per_file or per_file[f]["yaml_position"] < row["yaml_position"]:
+                per_file[f] = row
+    result = dict(feeds)
+    touched = set(new_ids)
+    for key, (_, row) in winners.items():
+        result[key] = row
+    if landing_order:
+        for key, per_file in steps.items():
+            prev = feeds[key]["tags"] if key in feeds else None
+            first = key not in feeds
+            for f in sorted(per_file):
+                cur = per_file[f]["tags"]
+                if first or prev != cur:
+                    touched.update(prev or [])
+                    touched.update(cur or [])
+                first = False
+                prev = cur
+    else:
+        for key, (_, row) in winners.items():
+            old = feeds[key]["tags"] if key in feeds else None
+            if key not in feeds or old != row["tags"]:
+                touched.update(old or [])
+                touched.update(row["tags"] or [])
+    for i in touched:
+        if i in tags:
+            tags[i]["feed_counts"] = sum(1 for f in result.values() if i in (f["tags"] or []))
+    states = dict(stored)
+    for d in accepted:
+        states[d["resource_name"]] = max(states.get(d["resource_name"], d["version"]), d["version"])
+    return decisions, result, tags, states
