@@ -359,3 +359,11 @@ def table_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return exports.sync_round_trip(tables(spark, folder))
+
+
+def two_way_sync(spark: SparkSession, folder: str) -> DataFrame:
+    from feedsync.plans.sync import two_way_sync as run
+
+    t = tables(spark, folder)
+    result = run(yaml_files(spark, folder), feed_changes(spark, folder), tag_delete_requests(spark, folder), t)
+    return result.exported
