@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,7 +143,8 @@ class ChangeRun:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_changes(self.deduplicated, deduplicated=True)
+        # Read by every later step: deduplicated and checked once.
+        return valid_changes(self.deduplicated, deduplicated=True).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def upserts(self) -> DataFrame:
@@ -155,11 +157,11 @@ class ChangeRun:
 
     @cached_property
     def interned(self) -> DataFrame:
-        return intern_names(self.tables.tags, self.new_tags)
+        return intern_names(self.tables.tags, self.new_tags).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def deciding(self) -> DataFrame:
-        return deciding_changes(self.valid)
+        return deciding_changes(self.valid).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def incoming(self) -> DataFrame:

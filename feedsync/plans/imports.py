@@ -63,14 +63,15 @@ class ImportRun:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        """One verdict per file: invalid, accepted or conflict."""
+        """One verdict per file: invalid, accepted or conflict (kept: one small row per file)."""
         bad = self.violations.select("path").distinct().withColumn("__bad", F.lit(True))
         stored = self.tables.states.select("resource_name", F.col("version_datetime").alias("stored_version"))
         joined = self.documents.select("path", "resource_name", "version").join(bad, "path", "left").join(
             stored, "resource_name", "left"
         )
         status = F.when(F.col("__bad"), F.lit("invalid")).otherwise(gate_status(F.col("stored_version"), F.col("version")))
-        return joined.select("path", "resource_name", "version", "stored_version", status.alias("status"))
+        result = joined.select("path", "resource_name", "version", "stored_version", status.alias("status"))
+        return result.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def accepted_documents(self) -> DataFrame:
@@ -90,7 +91,7 @@ class ImportRun:
     @cached_property
     def interned(self) -> DataFrame:
         """The stored dictionary plus the new names, counts not yet refreshed."""
-        return intern_names(self.tables.tags, self.new_tags)
+        return intern_names(self.tables.tags, self.new_tags).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def encoded_items(self) -> DataFrame:
@@ -103,7 +104,8 @@ class ImportRun:
         winners = self.items.groupBy(*KEY).agg(
             F.max_by(F.struct(*fields), F.struct(*WINNER_ORDER)).alias("w")
         ).select(*KEY, "w.*")
-        return encode_names(winners, self.interned, KEY).select(*FEED_COLUMNS)
+        # Reused by the feeds, the plan and the tag recount: computed once.
+        return encode_names(winners, self.interned, KEY).select(*FEED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def feeds(self) -> DataFrame:
