@@ -283,3 +283,76 @@ __all__ = [
     "tag_index",
     "top_tags_per_resource",
 ]
+
+
+# Reference SQL (DuckDB) of the audits, over tables named as stored.
+STALE_TAG_COUNTS_SQL = """
+WITH actual AS (
+    SELECT id, COUNT(*) AS n
+    FROM (SELECT DISTINCT resource_name, slug, id
+          FROM (SELECT resource_name, slug, UNNEST(tags) AS id FROM feed_rows))
+    GROUP BY id
+)
+SELECT t.id, t.name, t.feed_counts AS cached, COALESCE(a.n, 0) AS actual
+FROM feed_tags t LEFT JOIN actual a ON a.id = t.id
+WHERE t.feed_counts IS DISTINCT FROM COALESCE(a.n, 0)
+"""
+
+DANGLING_TAG_REFS_SQL = """
+SELECT resource_name, slug, id, CAST(COUNT(*) AS INTEGER) AS occurrences
+FROM (SELECT resource_name, slug, UNNEST(tags) AS id FROM feed_rows)
+WHERE id NOT IN (SELECT id FROM feed_tags)
+GROUP BY resource_name, slug, id
+"""
+
+DUPLICATE_TAG_NAMES_SQL = """
+SELECT name, list_sort(list(id)) AS ids, CAST(COUNT(*) AS INTEGER) AS n_ids
+FROM feed_tags GROUP BY name HAVING COUNT(*) >= 2
+"""
+
+EMPTY_RESOURCES_SQL = """
+SELECT resource_name, version_datetime FROM resource_states
+WHERE resource_name NOT IN (SELECT resource_name FROM feed_rows)
+"""
+
+RESOURCE_SUMMARY_SQL = """
+WITH per AS (
+    SELECT resource_name, COUNT(*) AS n_feeds,
+           SUM(COALESCE(len(tags), 0)) AS n_tag_refs,
+           SUM(CASE WHEN COALESCE(len(tags), 0) = 0 THEN 1 ELSE 0 END) AS n_tagless
+    FROM feed_rows GROUP BY resource_name
+), d AS (
+    SELECT resource_name, COUNT(DISTINCT id) AS n_distinct_tags
+    FROM (SELECT resource_name, UNNEST(tags) AS id FROM feed_rows) GROUP BY resource_name
+), names AS (
+    SELECT resource_name FROM feed_rows UNION SELECT resource_name FROM resource_states
+)
+SELECT n.resource_name,
+       COALESCE(p.n_feeds, 0) AS n_feeds, COALESCE(p.n_tag_refs, 0) AS n_tag_refs,
+       COALESCE(d.n_distinct_tags, 0) AS n_distinct_tags, COALESCE(p.n_tagless, 0) AS n_tagless,
+       s.version_datetime
+FROM names n
+LEFT JOIN per p ON p.resource_name = n.resource_name
+LEFT JOIN d ON d.resource_name = n.resource_name
+LEFT JOIN resource_states s ON s.resource_name = n.resource_name
+"""
+
+TOP_TAGS_PER_RESOURCE_SQL = """
+WITH held AS (
+    SELECT DISTINCT resource_name, slug, id
+    FROM (SELECT resource_name, slug, UNNEST(tags) AS id FROM feed_rows)
+    WHERE id IN (SELECT id FROM feed_tags)
+), counted AS (
+    SELECT resource_name, id, COUNT(*) AS feed_count FROM held GROUP BY resource_name, id
+), ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY resource_name ORDER BY feed_count DESC, id) AS rank FROM counted
+)
+SELECT r.resource_name, CAST(r.rank AS INTEGER) AS rank, r.id, t.name, r.feed_count
+FROM ranked r JOIN feed_tags t ON t.id = r.id
+WHERE r.rank <= 3
+"""
+
+POSITION_TIES_SQL = """
+SELECT resource_name, yaml_position, list_sort(list(slug)) AS slugs, CAST(COUNT(*) AS INTEGER) AS n
+FROM feed_rows GROUP BY resource_name, yaml_position HAVING COUNT(*) >= 2
+"""

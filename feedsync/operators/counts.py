@@ -58,3 +58,16 @@ def affected_tags(pairs: DataFrame) -> DataFrame:
     old_ids = pairs.select(F.explode("old_tags").alias("id"))
     new_ids = pairs.select(F.explode("new_tags").alias("id"))
     return old_ids.unionByName(new_ids).distinct()
+
+
+# Reference SQL (DuckDB) of the full recount, over tables named as stored.
+TAG_COUNTS_SQL = """
+SELECT t.id, t.name, COALESCE(c.n, 0) AS feed_count
+FROM feed_tags t
+LEFT JOIN (
+    SELECT id, COUNT(*) AS n
+    FROM (SELECT DISTINCT resource_name, slug, id
+          FROM (SELECT resource_name, slug, UNNEST(tags) AS id FROM feed_rows))
+    GROUP BY id
+) c ON c.id = t.id
+"""

@@ -98,3 +98,16 @@ def filter_by_tag_ids(feeds: DataFrame, ids: DataFrame, key=KEY) -> DataFrame:
 def filter_by_tag_name(feeds: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:
     """Feeds carrying any id the dictionary stores under exactly `name`."""
     return filter_by_tag_ids(feeds, dictionary.where(F.col("name") == F.lit(name)).select("id"))
+
+
+# Reference SQL (DuckDB) of the tag edges, over tables named as stored.
+TAG_EDGES_SQL = """
+SELECT resource_name, slug, CAST(generate_subscripts(tags, 1) - 1 AS INTEGER) AS pos, UNNEST(tags) AS id
+FROM feed_rows
+WHERE len(tags) > 0
+"""
+
+# Reference SQL (DuckDB) of the feeds holding the smallest dictionary id.
+FILTER_BY_SMALLEST_TAG_SQL = """
+SELECT * FROM feed_rows WHERE list_contains(tags, (SELECT MIN(id) FROM feed_tags))
+"""

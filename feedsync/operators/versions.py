@@ -40,3 +40,9 @@ def raise_versions(states: DataFrame, stamps: DataFrame, ts: str) -> DataFrame:
         "resource_name",
         F.greatest(F.col("version_datetime"), F.col("__stamp")).alias("version_datetime"),
     )
+
+
+# Reference SQL (DuckDB) of the version lookup of the resource `catalog-main`.
+LOOKUP_CATALOG_MAIN_SQL = """
+SELECT resource_name, version_datetime FROM resource_states WHERE resource_name = 'catalog-main'
+"""

@@ -343,3 +343,9 @@ class IncrementalChangeRun:
 
     def result(self) -> Tables:
         return Tables(self.feeds, self.dictionary, self.states)
+
+
+# Reference SQL (DuckDB) of the deduplicated log: rows sharing a seq are identical copies.
+DEDUPED_CHANGES_SQL = """
+SELECT DISTINCT * FROM feed_changes
+"""

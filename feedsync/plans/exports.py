@@ -226,3 +226,12 @@ def sync_round_trip(tables: Tables) -> DataFrame:
         .join(differing, "resource_name", "left")
         .select("resource_name", "status", F.coalesce("__changed", F.lit(0)).cast("bigint").alias("changed_feeds"))
     )
+
+
+# Reference SQL (DuckDB) of the resources export refuses, over tables named as stored.
+FEEDS_WITHOUT_STATE_SQL = """
+SELECT resource_name, COUNT(*) AS n_feeds
+FROM feed_rows
+WHERE resource_name NOT IN (SELECT resource_name FROM resource_states)
+GROUP BY resource_name
+"""
