@@ -15,11 +15,10 @@ from feedsync.plans.changes import apply_changes
 from feedsync.plans.exports import PLAIN, QUOTED, write_documents
 from feedsync.plans.imports import run_import
 from feedsync.plans.tag_deletes import delete_tags
-from feedsync.plans.sync import materialize
 from feedsync.schemas import CHANGE_SCHEMA, TAG_DELETE_SCHEMA
 from feedsync.session import configure
 from feedsync.sources.documents import read_yaml_folder, read_yaml_table
-from feedsync.sources.tables import empty_tables, read_store, read_table_folder, write_tables
+from feedsync.sources.tables import empty_tables, materialize, read_store, read_table_folder, write_tables
 from feedsync.streaming import runners
 
 
@@ -75,7 +74,9 @@ def main(argv=None) -> None:
         run = delete_tags(spark.read.schema(TAG_DELETE_SCHEMA).parquet(args.requests), _tables(spark, args))
         write_tables(materialize(run.result()), args.store)
     elif args.command == "export":
-        write_documents(_tables(spark, args), args.output, args.style)
+        refused = write_documents(_tables(spark, args), args.output, args.style)
+        if refused:
+            print("refused, feeds without a stored version: " + ", ".join(refused))
     elif args.command == "stream-documents":
         if args.tables:
             runners.start_store(read_table_folder(spark, args.tables), args.store)

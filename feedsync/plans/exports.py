@@ -128,22 +128,24 @@ def feeds_without_state(tables: Tables) -> DataFrame:
     return counts.join(tables.states.select("resource_name"), "resource_name", "left_anti")
 
 
-def refuse_stateless(tables: Tables, shown: int = 20) -> None:
-    """Raise, naming them, when some resources have feeds but no stored version."""
-    missing = [r["resource_name"] for r in feeds_without_state(tables).orderBy("resource_name").limit(shown).collect()]
-    if missing:
-        raise ValueError("resources with feeds but no stored version cannot be exported: " + ", ".join(missing))
+def refused_resources(tables: Tables, shown: int = 20) -> list[str]:
+    """Up to `shown` names of resources that have feeds but no stored version, sorted."""
+    return [r["resource_name"] for r in feeds_without_state(tables).orderBy("resource_name").limit(shown).collect()]
 
 
-def write_documents(tables: Tables, output: str, style: str = QUOTED) -> None:
-    """Write one text file per resource under `<output>/resource_name=<name>/`.
+def write_documents(tables: Tables, output: str, style: str = QUOTED, strict: bool = False) -> list[str]:
+    """Write one text file per resource under `<output>/resource_name=<name>/`; return refused names.
 
     A resource's lines are streamed in document order by one task, header
     first, so no document is ever held as a single value: the file is the
-    header line followed by each fragment. Refuses to run while some
-    resource has feeds but no stored version.
+    header line followed by each fragment. Resources that have feeds but no
+    stored version are refused: they are not written, and their names are
+    returned (the first 20), or raised before anything is written when
+    `strict`.
     """
-    refuse_stateless(tables)
+    refused = refused_resources(tables)
+    if refused and strict:
+        raise ValueError("resources with feeds but no stored version cannot be exported: " + ", ".join(refused))
     heads = tables.states.select(
         "resource_name",
         F.lit(0).alias("__part"),
@@ -159,7 +161,7 @@ def write_documents(tables: Tables, output: str, style: str = QUOTED) -> None:
         "slug",
         F.when(F.col("__has"), F.col("__line")).otherwise(F.concat(F.col("__line"), F.lit(" []"))).alias("__line"),
     )
-    body = render_items(tables, style).select(
+    body = render_items(tables, style).join(tables.states.select("resource_name"), "resource_name", "left_semi").select(
         "resource_name",
         F.lit(1).alias("__part"),
         "yaml_position",
@@ -172,6 +174,7 @@ def write_documents(tables: Tables, output: str, style: str = QUOTED) -> None:
     lines.select("resource_name", F.col("__line").alias("value")).write.mode("errorifexists").partitionBy(
         "resource_name"
     ).text(output)
+    return refused
 
 
 def moved_resources(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from feedsync.operators.merge import upsert_feeds
 from feedsync.operators.versions import gate_status, raise_versions
 from feedsync.schemas import FEED_COLUMNS, KEY
 from feedsync.sources.documents import read_documents
-from feedsync.sources.tables import Tables, write_tables
+from feedsync.sources.tables import Tables, materialize, write_tables
 
 # First appearance of a tag name among accepted items.
 NAME_ORDER = ["version", "resource_name", "path", "yaml_position", "tag_pos"]
@@ -163,10 +163,7 @@ def run_import(files: DataFrame, tables: Tables, store: str, quarantine: str | N
     result = job.result()
     # The new tables are computed from the old ones, so they are materialised
     # before anything is written.
-    target = write_tables(
-        Tables(*(df.checkpoint(eager=True) for df in (result.feeds, result.tags, result.states))), store
-    )
-    job.decisions.write.mode("errorifexists").parquet(f"{target}/_decisions")
+    target = write_tables(materialize(result), store, extras={"_decisions": job.decisions})
     if quarantine:
         job.violations.write.mode("append").parquet(quarantine)
     return target

@@ -17,14 +17,7 @@ from feedsync.plans.changes import apply_changes
 from feedsync.plans.exports import PLAIN, export_changed
 from feedsync.plans.imports import import_documents
 from feedsync.plans.tag_deletes import delete_tags
-from feedsync.session import checkpoint_dir
-from feedsync.sources.tables import Tables
-
-
-def materialize(tables: Tables) -> Tables:
-    """The tables computed once and kept in the checkpoint folder, lineage cut."""
-    checkpoint_dir(tables.feeds.sparkSession)
-    return Tables(*(df.checkpoint(eager=True) for df in (tables.feeds, tables.tags, tables.states)))
+from feedsync.sources.tables import Tables, materialize
 
 
 @dataclass

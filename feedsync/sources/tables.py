@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsync.schemas import FEED_SCHEMA, STATE_SCHEMA, TAG_SCHEMA
+from feedsync.session import checkpoint_dir
 
 FEEDS = "feed_rows"
 TAGS = "feed_tags"
@@ -141,6 +142,12 @@ def write_tables(tables: Tables, store: str, generation: int | None = None, extr
     return target
 
 
+def materialize(tables: Tables) -> Tables:
+    """The tables computed once and kept in the shared checkpoint folder, lineage cut."""
+    checkpoint_dir(tables.feeds.sparkSession)
+    return Tables(*(df.checkpoint(eager=True) for df in (tables.feeds, tables.tags, tables.states)))
+
+
 def empty_tables(spark: SparkSession) -> Tables:
     """Empty tables: writing them is the initialise and reset step."""
     return Tables(
