@@ -16,8 +16,19 @@ from pyspark.sql import functions as F
 from feedsync.session import checkpoint_dir
 
 
+# Up to this many rows, numbering runs as one ordered window in one task.
+ONE_TASK_ROWS = 200_000
+
+
 def number_rows(df: DataFrame, order: list, name: str = "rank", reliable: bool = True) -> DataFrame:
-    """Add `name` = 1, 2, ... following `order`, which must be a total order."""
+    """Add `name` = 1, 2, ... following `order`, which must be a total order.
+
+    The rows are counted first: a set proven to hold at most ONE_TASK_ROWS
+    rows (new tag names usually are) is numbered by a plain window in one
+    task; a larger one is spread as described above.
+    """
+    if df.count() <= ONE_TASK_ROWS:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     part, local = "__part", "__local"
     spread = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(part, F.spark_partition_id())
     numbered = spread.withColumn(local, F.row_number().over(Window.partitionBy(part).orderBy(*order)))

@@ -44,9 +44,12 @@ def normalized_op(op) -> object:
     return F.lower(F.regexp_replace(op, r"^\s+|\s+$", ""))
 
 
-def change_rules() -> list:
-    """(rule, broken-condition) pairs of a change row; payload rules apply to upserts only."""
-    op = normalized_op(F.col("op"))
+def change_rules(op=None) -> list:
+    """(rule, broken-condition) pairs of a change row; payload rules apply to upserts only.
+
+    `op` is the normalised op column, computed from `op` when not given.
+    """
+    op = normalized_op(F.col("op")) if op is None else op
     is_upsert = op == F.lit(UPSERT)
     return [
         ("unknown_op", ~op.isin(UPSERT, DELETE) | op.isNull()),
@@ -62,13 +65,22 @@ def change_rules() -> list:
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
-    """One row per seq; rows sharing a seq are identical deliveries."""
-    return changes.dropDuplicates(["seq"]).select(*CHANGE_COLUMNS)
+    """One row per seq; rows sharing a seq are identical deliveries.
+
+    Because copies are identical, a distinct over whole rows keeps one per
+    seq; it aggregates with hashing and no per-column buffers.
+    """
+    return changes.select(*CHANGE_COLUMNS).distinct()
 
 
 def with_rules(changes: DataFrame) -> DataFrame:
-    """Changes with `rules`, the array of rules each row breaks."""
-    return changes.withColumn("rules", broken_rules([(label, F.coalesce(cond, F.lit(False))) for label, cond in change_rules()]))
+    """Changes with `rules`, the array of rules each row breaks.
+
+    The op is normalised once, in its own projection, so the rules share it.
+    """
+    normalized = changes.withColumn("__op", normalized_op(F.col("op")))
+    rules = [(label, F.coalesce(cond, F.lit(False))) for label, cond in change_rules(F.col("__op"))]
+    return normalized.withColumn("rules", broken_rules(rules)).drop("__op")
 
 
 def validate_changes(changes: DataFrame) -> DataFrame:
