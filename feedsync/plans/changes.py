@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from feedsync.operators.dictionary import encode_names, intern_names, lowest_ids
 from feedsync.operators.items import MAX_AUTHOR_NAME, MAX_NAME, MAX_SLUG, MAX_URL, broken_rules
 from feedsync.operators.merge import delete_feeds, insert_feeds, update_feeds, upsert_feeds
 from feedsync.operators.versions import raise_versions
+from feedsync.session import cut
 from feedsync.schemas import CHANGE_SCHEMA, FEED_COLUMNS, KEY
 from feedsync.sources.tables import Tables
 
@@ -156,7 +156,7 @@ class ChangeRun:
     @cached_property
     def valid(self) -> DataFrame:
         # Read by every later step: deduplicated and checked once.
-        return valid_changes(self.deduplicated, deduplicated=True).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(valid_changes(self.deduplicated, deduplicated=True))
 
     @cached_property
     def upserts(self) -> DataFrame:
@@ -165,15 +165,15 @@ class ChangeRun:
     @cached_property
     def new_tags(self) -> DataFrame:
         occurrences = self.upserts.select("seq", F.posexplode("tag_names").alias("tag_pos", "name"))
-        return new_names(occurrences, self.tables.tags, NAME_ORDER)
+        return cut(new_names(occurrences, self.tables.tags, NAME_ORDER))
 
     @cached_property
     def interned(self) -> DataFrame:
-        return intern_names(self.tables.tags, self.new_tags).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(intern_names(self.tables.tags, self.new_tags))
 
     @cached_property
     def deciding(self) -> DataFrame:
-        return deciding_changes(self.valid).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(deciding_changes(self.valid))
 
     @cached_property
     def incoming(self) -> DataFrame:
@@ -309,11 +309,11 @@ class IncrementalChangeRun:
     @cached_property
     def new_tags(self) -> DataFrame:
         occurrences = self.upserts.select("seq", F.posexplode("tag_names").alias("tag_pos", "name"))
-        return new_names(occurrences, self.tables.tags, NAME_ORDER)
+        return cut(new_names(occurrences, self.tables.tags, NAME_ORDER))
 
     @cached_property
     def interned(self) -> DataFrame:
-        return intern_names(self.tables.tags, self.new_tags)
+        return cut(intern_names(self.tables.tags, self.new_tags))
 
     @cached_property
     def applying(self) -> DataFrame:

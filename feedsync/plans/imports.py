@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from feedsync.operators.dictionary import encode_names, intern_names, new_names
 from feedsync.operators.items import flatten_items, validate_items
 from feedsync.operators.merge import upsert_feeds
 from feedsync.operators.versions import gate_status, raise_versions
+from feedsync.session import cut
 from feedsync.schemas import FEED_COLUMNS, KEY
 from feedsync.sources.documents import read_documents
 from feedsync.sources.tables import Tables, materialize, write_tables
@@ -55,7 +55,7 @@ class ImportRun:
     @cached_property
     def documents(self) -> DataFrame:
         docs = read_documents(spread_small_input(self.files))
-        return docs.persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(docs)
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -71,7 +71,7 @@ class ImportRun:
         )
         status = F.when(F.col("__bad"), F.lit("invalid")).otherwise(gate_status(F.col("stored_version"), F.col("version")))
         result = joined.select("path", "resource_name", "version", "stored_version", status.alias("status"))
-        return result.persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(result)
 
     @cached_property
     def accepted_documents(self) -> DataFrame:
@@ -86,12 +86,12 @@ class ImportRun:
     @cached_property
     def new_tags(self) -> DataFrame:
         occurrences = self.items.select(*NAME_ORDER[:-1], F.posexplode("tag_names").alias("tag_pos", "name"))
-        return new_names(occurrences, self.tables.tags, NAME_ORDER)
+        return cut(new_names(occurrences, self.tables.tags, NAME_ORDER))
 
     @cached_property
     def interned(self) -> DataFrame:
         """The stored dictionary plus the new names, counts not yet refreshed."""
-        return intern_names(self.tables.tags, self.new_tags).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(intern_names(self.tables.tags, self.new_tags))
 
     @cached_property
     def encoded_items(self) -> DataFrame:
@@ -105,7 +105,7 @@ class ImportRun:
             F.max_by(F.struct(*fields), F.struct(*WINNER_ORDER)).alias("w")
         ).select(*KEY, "w.*")
         # Reused by the feeds, the plan and the tag recount: computed once.
-        return encode_names(winners, self.interned, KEY).select(*FEED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(encode_names(winners, self.interned, KEY).select(*FEED_COLUMNS))
 
     @cached_property
     def feeds(self) -> DataFrame:

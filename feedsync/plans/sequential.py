@@ -26,7 +26,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from feedsync.operators.dictionary import encode_names, intern_names, new_names
 from feedsync.operators.items import flatten_items, validate_items
 from feedsync.operators.merge import upsert_feeds
 from feedsync.operators.versions import raise_versions
+from feedsync.session import cut
 from feedsync.schemas import FEED_COLUMNS, KEY
 from feedsync.sources.documents import read_documents
 from feedsync.sources.tables import Tables
@@ -53,7 +53,7 @@ class LandingOrderImport:
     @cached_property
     def documents(self) -> DataFrame:
         docs = read_documents(self.files).join(self.files.select("path", "modified_at"), "path")
-        return docs.persist(StorageLevel.MEMORY_AND_DISK)
+        return cut(docs)
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -75,8 +75,10 @@ class LandingOrderImport:
             .when(current.isNull() | (current <= F.col("version")), F.lit("accepted"))
             .otherwise(F.lit("conflict"))
         )
-        return with_max.join(stored, "resource_name", "left").select(
-            "path", "resource_name", "version", current.alias("current_version"), status.alias("status"), "modified_at"
+        return cut(
+            with_max.join(stored, "resource_name", "left").select(
+                "path", "resource_name", "version", current.alias("current_version"), status.alias("status"), "modified_at"
+            )
         )
 
     @cached_property
@@ -92,11 +94,11 @@ class LandingOrderImport:
     @cached_property
     def new_tags(self) -> DataFrame:
         occurrences = self.items.select(*NAME_ORDER[:-1], F.posexplode("tag_names").alias("tag_pos", "name"))
-        return new_names(occurrences, self.tables.tags, NAME_ORDER)
+        return cut(new_names(occurrences, self.tables.tags, NAME_ORDER))
 
     @cached_property
     def interned(self) -> DataFrame:
-        return intern_names(self.tables.tags, self.new_tags)
+        return cut(intern_names(self.tables.tags, self.new_tags))
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -105,7 +107,7 @@ class LandingOrderImport:
         last = self.items.groupBy(*KEY, "path", "modified_at").agg(
             F.max_by(F.struct(*fields), F.col("yaml_position")).alias("w")
         ).select(*KEY, "path", "modified_at", "w.*")
-        return encode_names(last, self.interned, [*KEY, "path"])
+        return cut(encode_names(last, self.interned, [*KEY, "path"]))
 
     @cached_property
     def incoming(self) -> DataFrame:

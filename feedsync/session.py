@@ -65,6 +65,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
     return configure(builder.getOrCreate())
 
 
+def cut(df):
+    """`df` computed once and saved in the shared checkpoint folder, its lineage cut.
+
+    Later plans read the saved rows instead of re-planning and re-running the
+    steps before, and a lost executor does not send them back to the source.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, registered for checkpoint().
 

@@ -99,7 +99,6 @@ def apply_document_batch(spark: SparkSession, store: str):
         run = import_in_landing_order(batch, read_store(spark, store, batch_id))
         decisions = run.decisions.select("path", "resource_name", "version", "current_version", "status")
         write_tables(run.result(), store, batch_id + 1, {DECISIONS: decisions})
-        run.documents.unpersist()
 
     return apply
 
