@@ -9,7 +9,7 @@ operators they combine live in `feedsync.operators` and `feedsync.plans`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync import audits
@@ -144,12 +144,17 @@ def feeds_with_tag_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ordered_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds in document order within their resource, numbered without a one-task window per resource."""
+    from feedsync.operators.ranking import number_within
+
     t = tables(spark, folder)
     view = dictionary.feeds_with_tag_names(t.feeds, t.tags)
-    in_resource = Window.partitionBy("resource_name").orderBy(F.asc_nulls_last("yaml_position"), "slug")
-    return view.select(
+    # NULL positions sort last, then slug breaks ties.
+    keyed = view.withColumn("__missing", F.col("yaml_position").isNull())
+    numbered = number_within(keyed, ["resource_name"], ["__missing", "yaml_position", "slug"], "__rank")
+    return numbered.select(
         "resource_name",
-        (F.row_number().over(in_resource) - 1).cast("int").alias("rank"),
+        (F.col("__rank") - 1).cast("int").alias("rank"),
         "slug",
         "name",
         "youtube_url",

@@ -47,6 +47,36 @@ def number_rows(df: DataFrame, order: list, name: str = "rank", reliable: bool =
     )
 
 
+def number_within(df: DataFrame, by: list, order: list, name: str = "rank") -> DataFrame:
+    """Add `name` = 1, 2, ... within each group of `by`, following `order` (a total order per group).
+
+    Group sizes are counted first (a partial-aggregated count, one row per
+    group). When the largest group holds at most ONE_TASK_ROWS rows, a window
+    partitioned by the group is used. Otherwise one group may be too large
+    for one task, so rows are range-partitioned by (group, order), each
+    partition numbers its own rows per group, and the offsets come from a
+    table of per-(partition, group) counts, which holds at most one row per
+    group plus one per partition boundary.
+    """
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= ONE_TASK_ROWS:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
+    part, local = "__part", "__local"
+    keys = [*by, *order]
+    spread = df.repartitionByRange(*keys).withColumn(part, F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    spread = spread.checkpoint(eager=True)
+    numbered = spread.withColumn(local, F.row_number().over(Window.partitionBy(part, *by).orderBy(*order)))
+    counts = spread.groupBy(part, *by).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, *by, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    return (
+        numbered.join(offsets, [part, *by])
+        .withColumn(name, (F.col("__offset") + F.col(local)).cast("bigint"))
+        .drop(part, local, "__offset")
+    )
+
+
 def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Add `name` = the greatest `value` among rows with a lower `order`; NULL for the first row.
 

@@ -51,3 +51,17 @@ def test_export_documents_plain(spark, folder):
     assert got == brute.export_plain(folder)
     assembled = {r["resource_name"]: r["value"] for r in jobs.assemble_documents(spark, folder).collect()}
     assert assembled == got
+
+
+def test_ordered_feeds(spark, folder):
+    feeds = brute.load(folder, "feed_rows")
+    want = {}
+    for name in {f["resource_name"] for f in feeds}:
+        mine = sorted(
+            (f for f in feeds if f["resource_name"] == name),
+            key=lambda f: (f["yaml_position"] is None, f["yaml_position"] or 0, f["slug"]),
+        )
+        for rank, f in enumerate(mine):
+            want[(name, rank)] = f["slug"]
+    got = {(r["resource_name"], r["rank"]): r["slug"] for r in jobs.ordered_feeds(spark, folder).collect()}
+    assert got == want
