@@ -372,3 +372,27 @@ def two_way_sync(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     result = run(yaml_files(spark, folder), feed_changes(spark, folder), tag_delete_requests(spark, folder), t)
     return result.exported
+
+
+def quarantined_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change rows the rules reject, once per seq, with every rule each breaks."""
+    run = change_run(spark, folder)
+    rules = run.violations.groupBy("seq").agg(F.sort_array(F.collect_list("rule")).alias("rules"))
+    return run.deduplicated.join(rules, "seq").select("seq", "change_ts", "op", "resource_name", "slug", "rules")
+
+
+def unlisted_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds of the import result that the newest accepted document of their resource does not list.
+
+    The import never deletes, so such feeds stay in the tables and in every
+    export; this lists them per resource with the document that left them out.
+    """
+    run = import_run(spark, folder)
+    newest = run.accepted_documents.groupBy("resource_name").agg(
+        F.max_by("path", F.struct("version", "path")).alias("path"), F.max("version").alias("version")
+    )
+    listed = items.flatten_items(run.accepted_documents.join(newest.select("path"), "path", "left_semi"))
+    feeds = run.feeds.join(newest, "resource_name")
+    return feeds.join(listed.select(*KEY).distinct(), KEY, "left_anti").select(
+        "resource_name", "slug", "yaml_position", F.col("path").alias("document_path"), F.col("version").alias("document_version")
+    )

@@ -65,3 +65,19 @@ def test_ordered_feeds(spark, folder):
             want[(name, rank)] = f["slug"]
     got = {(r["resource_name"], r["rank"]): r["slug"] for r in jobs.ordered_feeds(spark, folder).collect()}
     assert got == want
+
+
+def test_quarantined_changes(spark, folder):
+    first = {}
+    for row in brute.load(folder, "feed_changes"):
+        first.setdefault(row["seq"], row)
+    want = {}
+    for seq, row in first.items():
+        _, broken = brute.change_rules(row)
+        if broken:
+            want[seq] = (row["op"], row["resource_name"], row["slug"], sorted(broken))
+    got = {
+        r["seq"]: (r["op"], r["resource_name"], r["slug"], list(r["rules"]))
+        for r in jobs.quarantined_changes(spark, folder).collect()
+    }
+    assert got == want

@@ -46,3 +46,19 @@ def test_stream_documents_equal_landing_order(spark, folder, parsed):
     _, feeds, _, _ = brute.import_documents(folder, parsed, landing_order=True)
     got = {(r["resource_name"], r["slug"]): r.asDict() for r in stream_jobs.stream_documents(spark, folder).collect()}
     assert got == {k: {c: v[c] for c in brute.FEED} for k, v in feeds.items()}
+
+
+def test_unlisted_feeds(spark, folder, parsed):
+    decisions, feeds, _, _ = brute.import_documents(folder, parsed)
+    newest = {}
+    for d in parsed:
+        if decisions[d["path"]][3] == "accepted":
+            key = (d["version"], d["path"])
+            if d["resource_name"] not in newest or newest[d["resource_name"]][0] < key:
+                newest[d["resource_name"]] = (key, d)
+    want = set()
+    for name, (_, d) in newest.items():
+        listed = {i["slug"] for i in brute.item_rows(d)}
+        want |= {(k[0], k[1], d["path"]) for k in feeds if k[0] == name and k[1] not in listed}
+    got = {(r["resource_name"], r["slug"], r["document_path"]) for r in jobs.unlisted_feeds(spark, folder).collect()}
+    assert got == want
