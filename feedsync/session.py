@@ -7,6 +7,7 @@ import os
 import tempfile
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[int] = set()
@@ -72,7 +73,12 @@ def cut(df):
     steps before, and a lost executor does not send them back to the source.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs a second job over the rows; keeping them for
+    # that job avoids computing them twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
