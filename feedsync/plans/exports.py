@@ -192,42 +192,70 @@ def export_changed(before_states: DataFrame, after: Tables, style: str = PLAIN)
 
 
 def sync_round_trip(tables: Tables) -> DataFrame:
-    """Export every resource, import the exports into the same tables, and report what changed.
-
-    Each export becomes one landed file stamped with the resource's version;
-    the import runs exactly as for landed documents. changed_feeds counts the
-    resource's feeds whose payload or decoded tag names differ afterwards,
-    NULL tags counting as [].
+    """Export every resource losslessly, read the export back as the import would, and report what changed.
+
+    A quoted export is its header followed by one self-contained list item per
+    feed, and no YAML key or rule spans two items, so reading the document
+    equals reading each item under the header on its own. Each feed is
+    therefore read back as its own small document, in parallel, and no
+    resource's whole document passes through one task. A resource is
+    `invalid` when any of its items is unreadable or breaks a rule, else
+    gated against its stored version like any landed document.
+    changed_feeds counts, for accepted resources, the feeds whose payload or
+    tag names read back differ from the stored ones (NULL tags as []); a
+    re-import would write exactly the values read back, names encoding to
+    ids that decode to the same names.
     """
     from feedsync.operators.dictionary import decode_tags
-    from feedsync.plans.imports import import_documents
-
-    documents = export_documents(tables, QUOTED)
-    files = documents.select(
-        F.concat(F.lit("export/resource_name="), F.col("resource_name"), F.lit("/document.yaml")).alias("path"),
-        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-        F.octet_length("value").cast("bigint").alias("size_bytes"),
-        F.col("value").alias("content"),
+    from feedsync.operators.items import flatten_items, validate_items
+    from feedsync.operators.versions import gate_status
+    from feedsync.sources.documents import read_documents
+
+    states = tables.states
+    heads = states.select("resource_name", header(QUOTED).alias("__head"))
+    fragments = render_items(tables, QUOTED).join(heads, "resource_name")
+    per_feed = fragments.select(
+        F.concat(
+            F.lit("export/resource_name="), F.col("resource_name"), F.lit("/"), F.sha2(F.col("slug"), 256), F.lit(".yaml")
+        ).alias("path"),
+        F.concat(F.col("__head"), F.lit("\n"), F.col("fragment")).alias("content"),
     )
-    run = import_documents(files, tables)
-    compared = ["name", "youtube_url", "description", "author_name", "author_wikipedia_fr_url", "tag_names"]
-    dictionary = run.dictionary
-    before = decode_tags(tables.feeds, dictionary).select(
-        "resource_name", "slug", F.struct(*compared).alias("__before")
+    headers = heads.select(
+        F.concat(F.lit("export/resource_name="), F.col("resource_name"), F.lit("/header.yaml")).alias("path"),
+        F.concat(F.col("__head"), F.lit(" []")).alias("content"),
+    )
+    documents = read_documents(per_feed.unionByName(headers))
+    broken = (
+        validate_items(documents)
+        .select("resource_name")
+        .distinct()
+        .withColumn("__broken", F.lit(True))
     )
-    after = decode_tags(run.feeds, dictionary).select("resource_name", "slug", F.struct(*compared).alias("__after"))
+    read_version = documents.where(F.col("path").endswith("/header.yaml")).select("resource_name", "version")
+    status = (
+        states.join(read_version, "resource_name", "left")
+        .join(broken, "resource_name", "left")
+        .select(
+            "resource_name",
+            F.when(F.col("__broken") | F.col("version").isNull(), F.lit("invalid"))
+            .otherwise(gate_status(F.col("version_datetime"), F.col("version")))
+            .alias("status"),
+        )
+    )
+    compared = ["name", "youtube_url", "description", "author_name", "author_wikipedia_fr_url", "tag_names"]
+    items = flatten_items(documents).select("resource_name", "slug", F.struct(*compared).alias("__after"))
+    stored = decode_tags(tables.feeds, tables.tags).select("resource_name", "slug", F.struct(*compared).alias("__before"))
+    accepted = status.where(F.col("status") == "accepted").select("resource_name")
     differing = (
-        before.join(after, ["resource_name", "slug"], "full")
+        stored.join(accepted, "resource_name", "left_semi")
+        .join(items, ["resource_name", "slug"], "full")
         .where(~F.col("__before").eqNullSafe(F.col("__after")))
         .groupBy("resource_name")
         .agg(F.count(F.lit(1)).alias("__changed"))
+        .join(accepted, "resource_name", "left_semi")
     )
-    status = run.decisions.select("resource_name", "status")
-    return (
-        tables.states.select("resource_name")
-        .join(status, "resource_name", "left")
-        .join(differing, "resource_name", "left")
-        .select("resource_name", "status", F.coalesce("__changed", F.lit(0)).cast("bigint").alias("changed_feeds"))
+    return status.join(differing, "resource_name", "left").select(
+        "resource_name", "status", F.coalesce("__changed", F.lit(0)).cast("bigint").alias("changed_feeds")
     )
 
 
