@@ -198,11 +198,10 @@ def _landed(files: DataFrame, valid_docs: DataFrame) -> DataFrame:
 
 def late_documents(files: DataFrame, valid_docs: DataFrame) -> DataFrame:
     """Valid documents that landed after a strictly newer valid document of their resource."""
+    from feedsync.operators.ranking import running_max_within
+
     landed = _landed(files, valid_docs)
-    earlier = (
-        Window.partitionBy("resource_name").orderBy("modified_at", "path").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    with_newest = landed.withColumn("newer_version", F.max("version").over(earlier))
+    with_newest = running_max_within(landed, ["resource_name"], ["modified_at", "path"], F.col("version"), "newer_version")
     return with_newest.where(F.col("newer_version") > F.col("version")).select(
         "path", "resource_name", "version", "modified_at", "newer_version"
     )

@@ -77,6 +77,71 @@ def number_within(df: DataFrame, by: list, order: list, name: str = "rank") -> D
     )
 
 
+def _largest_group(df: DataFrame, by: list) -> int:
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
+def _spread(df: DataFrame, by: list, order: list) -> DataFrame:
+    """Rows range-partitioned by (group, order), tagged with their partition and saved."""
+    spread = df.repartitionByRange(*by, *order).withColumn("__part", F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    return spread.checkpoint(eager=True)
+
+
+def previous_within(df: DataFrame, by: list, order: list, value: str, name: str) -> DataFrame:
+    """Add `name` = `value` of the previous row of the same group in `order`; NULL for the first row.
+
+    Also adds `__first_in_group` (True on the first row). Groups of at most
+    ONE_TASK_ROWS rows use a window per group; otherwise each range partition
+    takes the previous row locally, and the first row of a group within a
+    partition reads the group's last value in the earlier partitions from a
+    table with one row per (partition, group).
+    """
+    if _largest_group(df, by) <= ONE_TASK_ROWS:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn(name, F.lag(value).over(w)).withColumn("__first_in_group", F.row_number().over(w) == 1)
+    spread = _spread(df, by, order)
+    w = Window.partitionBy("__part", *by).orderBy(*order)
+    local = spread.withColumn("__lag", F.lag(value).over(w)).withColumn("__n", F.row_number().over(w))
+    tops = spread.groupBy("__part", *by).agg(F.max_by(value, F.struct(*order)).alias("__last"))
+    earlier = tops.select(
+        "__part",
+        *by,
+        F.lag("__last").over(Window.partitionBy(*by).orderBy("__part")).alias("__before"),
+        (F.row_number().over(Window.partitionBy(*by).orderBy("__part")) == 1).alias("__first_part"),
+    )
+    joined = local.join(earlier, ["__part", *by])
+    first_here = F.col("__n") == 1
+    return joined.select(
+        *df.columns,
+        F.when(first_here, F.col("__before")).otherwise(F.col("__lag")).alias(name),
+        (first_here & F.col("__first_part")).alias("__first_in_group"),
+    )
+
+
+def running_max_within(df: DataFrame, by: list, order: list, value, name: str) -> DataFrame:
+    """Add `name` = greatest `value` among earlier rows of the same group in `order`; NULL when none.
+
+    `value` is a column expression; the same one-task bound and spread plan
+    as previous_within apply.
+    """
+    df = df.withColumn("__value", value)
+    if _largest_group(df, by) <= ONE_TASK_ROWS:
+        earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.max("__value").over(earlier)).drop("__value")
+    spread = _spread(df, by, order)
+    within = Window.partitionBy("__part", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = spread.withColumn("__local", F.max("__value").over(within))
+    tops = spread.groupBy("__part", *by).agg(F.max("__value").alias("__top"))
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tops.select("__part", *by, F.max("__top").over(before).alias("__earlier"))
+    return (
+        local.join(earlier, ["__part", *by])
+        .withColumn(name, F.greatest("__local", "__earlier"))
+        .drop("__part", "__local", "__earlier", "__value")
+    )
+
+
 def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Add `name` = the greatest `value` among rows with a lower `order`; NULL for the first row.
 

@@ -116,12 +116,16 @@ def effective_changes(valid: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Valid changes that take effect, walking each key in (change_ts, seq) order.
 
     An upsert always takes effect; a delete only when the key exists just
-    before it: after an upsert, or at the start when the key is stored.
+    before it: after an upsert, or at the start when the key is stored. The
+    previous op of a key comes from a skew-safe ordered lookup, so a key
+    holding a large share of the log is not walked by one task.
     """
+    from feedsync.operators.ranking import previous_within
+
     stored = stored_keys.select(*KEY).distinct().withColumn("__stored", F.lit(True))
-    by_key = Window.partitionBy(*KEY).orderBy(*CHANGE_ORDER)
-    walked = valid.join(stored, KEY, "left").withColumn("__prev", F.lag("op").over(by_key))
-    existed = F.when(F.col("__prev").isNull(), F.coalesce(F.col("__stored"), F.lit(False))).otherwise(
+    walked = previous_within(valid.select(*KEY, "seq", "change_ts", "op"), KEY, CHANGE_ORDER, "op", "__prev")
+    walked = walked.join(stored, KEY, "left")
+    existed = F.when(F.col("__first_in_group"), F.coalesce(F.col("__stored"), F.lit(False))).otherwise(
         F.col("__prev") == F.lit(UPSERT)
     )
     return walked.where((F.col("op") == F.lit(UPSERT)) | existed).select(*KEY, "seq", "change_ts", "op")

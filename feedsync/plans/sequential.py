@@ -26,13 +26,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.operators.counts import refresh_tag_counts
 from feedsync.operators.dictionary import encode_names, intern_names, new_names
 from feedsync.operators.items import flatten_items, validate_items
 from feedsync.operators.merge import upsert_feeds
+from feedsync.operators.ranking import previous_within, running_max_within
 from feedsync.operators.versions import raise_versions
 from feedsync.session import cut
 from feedsync.schemas import FEED_COLUMNS, KEY
@@ -65,9 +66,10 @@ class LandingOrderImport:
         bad = self.violations.select("path").distinct().withColumn("__bad", F.lit(True))
         docs = self.documents.select("path", "resource_name", "version", "modified_at").join(bad, "path", "left")
         valid = F.col("__bad").isNull()
-        earlier = Window.partitionBy("resource_name").orderBy(*LANDING_ORDER).rowsBetween(Window.unboundedPreceding, -1)
         # Invalid files carry no version into the running maximum.
-        with_max = docs.withColumn("__earlier", F.max(F.when(valid, F.col("version"))).over(earlier))
+        with_max = running_max_within(
+            docs, ["resource_name"], LANDING_ORDER, F.when(valid, F.col("version")), "__earlier"
+        )
         stored = self.tables.states.select("resource_name", F.col("version_datetime").alias("__stored"))
         current = F.greatest(F.col("__stored"), F.col("__earlier"))
         status = (
@@ -130,12 +132,9 @@ class LandingOrderImport:
             F.lit(None).cast("string").alias("path"),
             "tags",
         )
-        chain = Window.partitionBy(*KEY).orderBy("__step", *LANDING_ORDER)
-        steps = stored.unionByName(listed).withColumn("__prev", F.lag("tags").over(chain)).withColumn(
-            "__first", F.row_number().over(chain) == 1
-        )
+        steps = previous_within(stored.unionByName(listed), KEY, ["__step", *LANDING_ORDER], "tags", "__prev")
         changed = steps.where(
-            (F.col("__step") == 1) & (F.col("__first") | ~F.col("__prev").eqNullSafe(F.col("tags")))
+            (F.col("__step") == 1) & (F.col("__first_in_group") | ~F.col("__prev").eqNullSafe(F.col("tags")))
         )
         sides = changed.select(F.explode(F.concat(F.coalesce("__prev", F.array()), F.coalesce("tags", F.array()))).alias("id"))
         new_ids = self.interned.join(self.new_tags.select("name"), "name", "left_semi").select("id")

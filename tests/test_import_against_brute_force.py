@@ -62,3 +62,14 @@ def test_unlisted_feeds(spark, folder, parsed):
         want |= {(k[0], k[1], d["path"]) for k in feeds if k[0] == name and k[1] not in listed}
     got = {(r["resource_name"], r["slug"], r["document_path"]) for r in jobs.unlisted_feeds(spark, folder).collect()}
     assert got == want
+
+
+def test_landing_order_import_spread(spark, folder, parsed, monkeypatch):
+    from feedsync.operators import ranking
+
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 3)
+    decisions, feeds, tags, states = brute.import_documents(folder, parsed, landing_order=True)
+    run = import_in_landing_order(jobs.yaml_files(spark, folder), jobs.tables(spark, folder))
+    got = {r["path"]: r["status"] for r in run.decisions.collect()}
+    assert got == {p: d[3] for p, d in decisions.items()}
+    assert {r["id"]: r.asDict() for r in run.dictionary.collect()} == tags

@@ -47,3 +47,23 @@ def test_running_max_before(spark):
         assert got[seq] == best
         best = v if best is None else max(best, v)
 
+
+
+@pytest.mark.parametrize("one_task_rows", [10**9, 5])
+def test_previous_and_running_max_within(spark, monkeypatch, one_task_rows):
+    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+    rng = random.Random(3)
+    # Made-up rows: a hot group holding most rows, NULL values among them.
+    rows = [("h" if rng.random() < 0.7 else f"g{rng.randint(0, 4)}", i, rng.choice([None, 1, 5, 9, 2])) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, t int, v int").repartition(6)
+    prev = {r["t"]: (r["p"], r["__first_in_group"]) for r in ranking.previous_within(df, ["g"], ["t"], "v", "p").collect()}
+    top = {r["t"]: r["m"] for r in ranking.running_max_within(df, ["g"], ["t"], F.col("v"), "m").collect()}
+    last, best = {}, {}
+    for g, t, v in rows:
+        assert prev[t] == (last.get(g), g not in last)
+        assert top[t] == best.get(g)
+        last[g] = v
+        if v is not None:
+            best[g] = v if best.get(g) is None else max(best[g], v)
+        else:
+            best.setdefault(g, None)
