@@ -261,9 +261,8 @@ def late_changes(changes: DataFrame) -> DataFrame:
 LOG_COLUMNS = ["seq", "change_ts", "op", "resource_name", "slug", "valid"]
 
 
-def log_rows(deduplicated: DataFrame) -> DataFrame:
-    """The kept columns of deduplicated change rows: op normalised, `valid` when no rule is broken."""
-    checked = with_rules(deduplicated)
+def log_rows(checked: DataFrame) -> DataFrame:
+    """The kept columns of checked change rows (see `with_rules`): op normalised, `valid` when no rule is broken."""
     return checked.select(
         "seq", "change_ts", normalized_op(F.col("op")).alias("op"), "resource_name", "slug",
         (F.size("rules") == 0).alias("valid"),
@@ -293,18 +292,24 @@ class IncrementalChangeRun:
     def deduplicated(self) -> DataFrame:
         return dedupe_changes(self.changes).join(self.history.select("seq"), "seq", "left_anti")
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """New distinct rows of the batch with the rules they break, computed once for the log,
+        the quarantine and the valid changes."""
+        return cut(with_rules(self.deduplicated))
+
     @cached_property
     def log(self) -> DataFrame:
-        return log_rows(self.deduplicated)
+        return log_rows(self.checked)
 
     @cached_property
     def quarantined(self) -> DataFrame:
-        checked = with_rules(self.deduplicated)
-        return checked.where(F.size("rules") > 0)
+        return self.checked.where(F.size("rules") > 0)
 
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_changes(self.deduplicated, deduplicated=True)
+        rows = self.checked.where(F.size("rules") == 0).drop("rules")
+        return rows.withColumn("op", normalized_op(F.col("op")))
 
     @cached_property
     def upserts(self) -> DataFrame:
@@ -328,9 +333,9 @@ class IncrementalChangeRun:
             .agg(F.max(F.struct(*CHANGE_ORDER)).alias("__clock"))
         )
         deciding = deciding_changes(self.valid)
-        return deciding.join(clock, KEY, "left").where(
+        return cut(deciding.join(clock, KEY, "left").where(
             F.col("__clock").isNull() | (F.struct(*CHANGE_ORDER) > F.col("__clock"))
-        ).drop("__clock")
+        ).drop("__clock"))
 
     @cached_property
     def feeds(self) -> DataFrame:
