@@ -58,6 +58,7 @@ def test_change_stream_with_restart_equals_batch(spark, odd, tmp_path):
     assert same(final.feeds, batch.feeds)
     assert same(final.tags, batch.tags)
     assert same(final.states, batch.states)
+    assert same(runners.stream_quarantine(spark, store), jobs.quarantined_changes(spark, odd))
 
     # A replayed micro-batch finds its generation complete and changes nothing.
     runners.apply_change_batch(spark, store)(spark.read.parquet(str(inbox / names[1])), 1)
