@@ -34,6 +34,10 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
 def stream_document_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return runners.stream_decisions(spark, _documents(spark, folder))
 
+
+def stream_document_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return runners.stream_violations(spark, _documents(spark, folder))
+
 def stream_changes(spark: SparkSession, folder: str) -> DataFrame:
     return runners.read_store(spark, _changes(spark, folder)).feeds
 

@@ -29,6 +29,7 @@ from feedsync.session import checkpoint_dir
 from feedsync.sources.tables import Tables, generation_folder, read_store, write_tables
 
 DECISIONS = "_decisions"
+VIOLATIONS = "_violations"
 QUARANTINE = "_quarantine"
 LOG = "_change_log"
 
@@ -91,7 +92,7 @@ def apply_document_batch(spark: SparkSession, store: str):
             return
         run = import_in_landing_order(batch, read_store(spark, store, batch_id))
         decisions = run.decisions.select("path", "resource_name", "version", "current_version", "status")
-        write_tables(run.result(), store, batch_id + 1, {DECISIONS: decisions})
+        write_tables(run.result(), store, batch_id + 1, {DECISIONS: decisions, VIOLATIONS: run.violations})
 
     return apply
 
@@ -160,3 +161,15 @@ def stream_quarantine(spark: SparkSession, store: str) -> DataFrame:
     rows = spark.read.parquet(*paths)
     return rows.select(*columns, F.sort_array("rules").alias("rules"))
 
+
+def stream_violations(spark: SparkSession, store: str) -> DataFrame:
+    """Every rule broken by a file the document stream read so far: path, yaml_position, rule, resource_name.
+
+    Each file is checked on its own, so the rows equal the validation of all
+    the files at once, wherever the micro-batch boundaries fall.
+    """
+    paths = _generation_parts(spark, store, VIOLATIONS, 1, 1 << 62)
+    schema = "path string, yaml_position int, rule string, resource_name string"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -82,3 +82,4 @@ def test_document_stream_equals_landing_order_import(spark, odd, tmp_path):
     assert same(final.states, batch.states)
     decisions = batch.decisions.select("path", "resource_name", "version", "current_version", "status")
     assert same(runners.stream_decisions(spark, store), decisions)
+    assert same(runners.stream_violations(spark, store), batch.violations)
