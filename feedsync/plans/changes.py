@@ -290,7 +290,12 @@ class IncrementalChangeRun:
 
     @cached_property
     def deduplicated(self) -> DataFrame:
-        return dedupe_changes(self.changes).join(self.history.select("seq"), "seq", "left_anti")
+        rows = dedupe_changes(self.changes)
+        # Seqs of the batch already in the history, found by probing the history
+        # with the batch's seqs: a small batch is the hashed side, so the growing
+        # history is scanned, not shuffled.
+        seen = self.history.select("seq").join(rows.select("seq"), "seq", "left_semi")
+        return rows.join(seen, "seq", "left_anti")
 
     @cached_property
     def checked(self) -> DataFrame:
@@ -327,12 +332,14 @@ class IncrementalChangeRun:
     @cached_property
     def applying(self) -> DataFrame:
         """Deciding batch changes that are newer than the key's newest earlier valid change."""
+        deciding = deciding_changes(self.valid)
+        # Only the keys the batch decides need their clock from the history.
         clock = (
             self.history.where(F.col("valid"))
+            .join(deciding.select(*KEY), KEY, "left_semi")
             .groupBy(*KEY)
             .agg(F.max(F.struct(*CHANGE_ORDER)).alias("__clock"))
         )
-        deciding = deciding_changes(self.valid)
         return cut(deciding.join(clock, KEY, "left").where(
             F.col("__clock").isNull() | (F.struct(*CHANGE_ORDER) > F.col("__clock"))
         ).drop("__clock"))
