@@ -70,41 +70,53 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 _GENERATION = re.compile(r"set-(\d+)(?:-r\d+)?")
 
 
-def _complete_folders(spark: SparkSession, store: str) -> dict[int, str]:
+def sets_holding(spark: SparkSession, store: str, part: str) -> list[str]:
+    """Names of the `set-*` folders of a store that hold `part` (a relative path), in name order.
+
+    One glob over the store, so the cost does not grow with a call per
+    generation as a stream adds them.
+    """
+    store = store.rstrip("/")
+    fs, _, jvm = _fs(spark, store)
+    # The store's own characters are matched literally.
+    literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", store)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{literal}/set-*/{part}")) or []
+    depth = part.count("/") + 1
+    names = []
+    for status in found:
+        path = status.getPath()
+        for _ in range(depth):
+            path = path.getParent()
+        names.append(path.getName())
+    return sorted(names)
+
+
+def complete_folders(spark: SparkSession, store: str) -> dict[int, str]:
     """Generation number to the folder of a complete write of it."""
-    fs, hpath, _ = _fs(spark, store)
-    if not fs.exists(hpath):
-        return {}
     found = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
+    for name in sets_holding(spark, store, f"{STATES}/_SUCCESS"):
         m = _GENERATION.fullmatch(name)
-        if m and _exists(spark, f"{store.rstrip('/')}/{name}/{STATES}/_SUCCESS"):
+        if m:
             found.setdefault(int(m.group(1)), f"{store.rstrip('/')}/{name}")
     return found
 
 
 def generations(spark: SparkSession, store: str) -> list[int]:
     """Numbers of the complete generations in a store, ascending."""
-    return sorted(_complete_folders(spark, store))
+    return sorted(complete_folders(spark, store))
 
 
 def generation_folder(spark: SparkSession, store: str, generation: int) -> str | None:
     """Folder of a complete write of `generation`, or None."""
-    return _complete_folders(spark, store).get(generation)
+    return complete_folders(spark, store).get(generation)
 
 
 def read_store(spark: SparkSession, store: str, generation: int | None = None) -> Tables:
     """Read the newest complete generation of a table store, or the given one."""
-    done = _complete_folders(spark, store)
+    done = complete_folders(spark, store)
     if not done:
         raise FileNotFoundError(f"no complete table set under {store}")
     folder = done[max(done) if generation is None else generation]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedsync.jobs import tables
 from feedsync.streaming import runners
 
+
 def _documents(spark: SparkSession, folder: str) -> str:
     start = tables(spark, folder)
     store = runners.new_store(spark, "document-stream")
@@ -20,6 +21,7 @@ def _documents(spark: SparkSession, folder: str) -> str:
     runners.run_document_stream(stream, store, f"{store}/_progress")
     return store
 
+
 def _changes(spark: SparkSession, folder: str) -> str:
     start = tables(spark, folder)
     store = runners.new_store(spark, "change-stream")
@@ -28,9 +30,11 @@ def _changes(spark: SparkSession, folder: str) -> str:
     runners.run_change_stream(stream, store, f"{store}/_progress")
     return store
 
+
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     return runners.read_store(spark, _documents(spark, folder)).feeds
 
+
 def stream_document_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return runners.stream_decisions(spark, _documents(spark, folder))
 
@@ -38,15 +42,18 @@ def stream_document_decisions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_document_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return runners.stream_violations(spark, _documents(spark, folder))
 
+
 def stream_changes(spark: SparkSession, folder: str) -> DataFrame:
     return runners.read_store(spark, _changes(spark, folder)).feeds
 
+
 def stream_changes_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return runners.read_store(spark, _changes(spark, folder)).tags
 
+
 def stream_changes_versions(spark: SparkSession, folder: str) -> DataFrame:
     return runners.read_store(spark, _changes(spark, folder)).states
 
+
 def stream_changes_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return runners.stream_quarantine(spark, _changes(spark, folder))
-

@@ -26,7 +26,14 @@ from feedsync.plans.changes import LOG_COLUMNS, IncrementalChangeRun
 from feedsync.plans.sequential import import_in_landing_order
 from feedsync.schemas import CHANGE_SCHEMA, KEY, YAML_FILE_SCHEMA
 from feedsync.session import checkpoint_dir
-from feedsync.sources.tables import Tables, generation_folder, read_store, write_tables
+from feedsync.sources.tables import (
+    Tables,
+    complete_folders,
+    generation_folder,
+    read_store,
+    sets_holding,
+    write_tables,
+)
 
 DECISIONS = "_decisions"
 VIOLATIONS = "_violations"
@@ -44,14 +51,17 @@ LOG_SCHEMA = StructType(
     ]
 )
 
+
 def new_store(spark: SparkSession, label: str) -> str:
     """A fresh folder for a table store under the session's checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
+
 def start_store(tables: Tables, store: str) -> str:
     """Write the starting tables as generation 0 of a new store."""
     return write_tables(tables, store, 0)
 
+
 def _parquet_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
     """A Parquet folder, or a single Parquet file, read as a stream with a declared schema.
 
@@ -68,14 +78,17 @@ def _parquet_stream(spark: SparkSession, schema, path: str, max_files_per_trigge
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
 
+
 def read_yaml_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files stored as Parquet rows of whole file texts, read as a stream."""
     return _parquet_stream(spark, YAML_FILE_SCHEMA, path, max_files_per_trigger)
 
+
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log stored as Parquet, read as a stream."""
     return _parquet_stream(spark, CHANGE_SCHEMA, path, max_files_per_trigger)
 
+
 def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -84,6 +97,7 @@ def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool):
         query.awaitTermination()
     return query
 
+
 def apply_document_batch(spark: SparkSession, store: str):
     """foreachBatch function: import one micro-batch of landed files in landing order."""
 
@@ -96,18 +110,21 @@ def apply_document_batch(spark: SparkSession, store: str):
 
     return apply
 
+
 def run_document_stream(
     stream: DataFrame, store: str, checkpoint: str, available_now: bool = True
 ):
     """Import landed files continuously into the store; returns the streaming query."""
     return _run(stream, apply_document_batch(stream.sparkSession, store), checkpoint, available_now)
 
+
 def _generation_parts(spark: SparkSession, store: str, name: str, first: int, last: int) -> list[str]:
     """Folders `<generation>/<name>` of the complete generations first..last that have one."""
-    from feedsync.sources.tables import generations
+    done = complete_folders(spark, store)
+    holding = set(sets_holding(spark, store, name))
+    folders = [done[g] for g in sorted(done) if first <= g <= last]
+    return [f"{folder}/{name}" for folder in folders if folder.rsplit("/", 1)[1] in holding]
 
-    folders = [generation_folder(spark, store, g) for g in generations(spark, store) if first <= g <= last]
-    return [f"{folder}/{name}" for folder in folders if _exists(spark, f"{folder}/{name}")]
 
 def change_history(spark: SparkSession, store: str, before_batch: int) -> DataFrame:
     """Log rows committed by every micro-batch before `before_batch`."""
@@ -116,6 +133,7 @@ def change_history(spark: SparkSession, store: str, before_batch: int) -> DataFr
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(*paths)
 
+
 def apply_change_batch(spark: SparkSession, store: str):
     """foreachBatch function: apply one micro-batch of the change log on top of the earlier ones."""
 
@@ -129,15 +147,12 @@ def apply_change_batch(spark: SparkSession, store: str):
 
     return apply
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 def run_change_stream(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """Apply the change log continuously to the store; returns the streaming query."""
     return _run(stream, apply_change_batch(stream.sparkSession, store), checkpoint, available_now)
 
+
 def stream_decisions(spark: SparkSession, store: str) -> DataFrame:
     """Every per-file decision written by the document stream so far."""
     paths = _generation_parts(spark, store, DECISIONS, 1, 1 << 62)
@@ -146,6 +161,7 @@ def stream_decisions(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
+
 def stream_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Every change row the change stream quarantined so far, once per seq, with its broken rules sorted.
 
