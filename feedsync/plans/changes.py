@@ -122,7 +122,10 @@ def effective_changes(valid: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """
     from feedsync.operators.ranking import previous_within
 
-    stored = stored_keys.select(*KEY).distinct().withColumn("__stored", F.lit(True))
+    # Only the keys the changes touch: the stored keys are probed with them
+    # rather than deduplicated and joined whole.
+    touched = valid.select(*KEY).distinct()
+    stored = stored_keys.select(*KEY).join(touched, KEY, "left_semi").distinct().withColumn("__stored", F.lit(True))
     walked = previous_within(valid.select(*KEY, "seq", "change_ts", "op"), KEY, CHANGE_ORDER, "op", "__prev")
     walked = walked.join(stored, KEY, "left")
     existed = F.when(F.col("__first_in_group"), F.coalesce(F.col("__stored"), F.lit(False))).otherwise(
