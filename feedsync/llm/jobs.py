@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.llm import language_id, repetition, subwords, token_counts, toxicity
+from feedsync.llm import language_id, near_duplicates, repetition, subwords, token_counts, toxicity
 from feedsync.llm.sampling import fold
 from feedsync.llm.vocabulary import Vocabulary, read_vocabulary
 from feedsync.session import configure
@@ -59,3 +59,8 @@ def subword_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 85 per cent alike."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=85)
