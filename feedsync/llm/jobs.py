@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.llm import language_id, near_duplicates, repetition, subwords, token_counts, toxicity
+from feedsync.llm import decontamination, language_id, near_duplicates, repetition, subwords, token_counts, toxicity
 from feedsync.llm.sampling import fold
 from feedsync.llm.vocabulary import Vocabulary, read_vocabulary
 from feedsync.session import configure
@@ -64,3 +64,11 @@ def subword_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85 per cent alike."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=85)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie inside ten-word runs of benchmark items, and which items they are from."""
+    found = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
