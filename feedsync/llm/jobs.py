@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.llm import decontamination, language_id, near_duplicates, repetition, subwords, token_counts, toxicity
+from feedsync.llm import decontamination, language_id, near_duplicates, repeated_text, repetition, subwords, token_counts, toxicity
 from feedsync.llm.sampling import fold
 from feedsync.llm.vocabulary import Vocabulary, read_vocabulary
 from feedsync.session import configure
@@ -72,3 +72,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the bytes that strings of 200 bytes found elsewhere cover, every copy removed."""
+    found = repeated_text.remove_repeats(read_table(spark, folder, "documents"), keep_first=False, whole_characters=False)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
