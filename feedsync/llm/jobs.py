@@ -7,12 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.llm import decontamination, language_id, near_duplicates, repeated_text, repetition, subwords, token_counts, toxicity
+from feedsync.llm import decontamination, language_id, language_model, near_duplicates, repeated_text, repetition, subwords, token_counts, toxicity, url_filter
 from feedsync.llm.sampling import fold
 from feedsync.llm.vocabulary import Vocabulary, read_vocabulary
 from feedsync.session import configure
 
 
+# URL rules of the crawl; the longest that fits a page decides.
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
@@ -79,3 +84,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_text.remove_repeats(read_table(spark, folder, "documents"), keep_first=False, whole_characters=False)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the standing of its host."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), ALLOWED_URLS, BLOCKED_URLS)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a model that saw six folds out of seven, and under plain word counts."""
+    docs = read_table(spark, folder, "documents")
+    scored = language_model.score_texts(docs, docs.where(fold("doc_id", 7) != 2), default_vocabulary())
+    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
