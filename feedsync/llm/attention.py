@@ -23,8 +23,8 @@ class AttentionModel:
                  "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "class": (WIDTH, classes), "bias": (classes,)}
         self.weights = {name: (random.normal(0, 0 if name == "bias" else WIDTH ** -0.5, size)).astype(np.float32) for name, size in shape.items()}
 
-    def forward(self, tokens: np.ndarray) -> dict[str, np.ndarray]:
-        """All layers for windows of token ids; `chance` holds the log-probabilities of the classes."""
+    def forward(self, tokens: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
+        """All layers for windows of token ids; `z` holds the scores of the classes at the scored places."""
         w = self.weights
         x = w["token"][tokens] + w["place"][:tokens.shape[1]]
         q, k, v = x @ (w["query"] * WIDTH ** -0.5), x @ w["key"], x @ w["value"]
@@ -35,28 +35,27 @@ class AttentionModel:
         a /= a.sum(axis=2, keepdims=True)
         mixed = a @ v
         h = x + mixed @ w["out"]
-        z = h.reshape(-1, WIDTH) @ w["class"] + w["bias"]
+        z = h[scored] @ w["class"]
+        z += w["bias"]
         z -= z.max(axis=1, keepdims=True)
         return {"x": x, "q": q, "k": k, "v": v, "a": a, "mixed": mixed, "h": h, "z": z}
 
-    def log_chance(self, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural log-probability of the given next class at each place of the windows."""
-        z = self.forward(tokens)["z"]
-        picked = z[np.arange(len(z)), classes.ravel()]
-        return (picked - np.log(np.exp(z, out=z).sum(axis=1))).reshape(classes.shape)
+    def log_chance(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """Natural log-probability of the given next class at each scored place, in order."""
+        z = self.forward(tokens, scored)["z"]
+        picked = z[np.arange(len(z)), classes[scored]]
+        return picked - np.log(np.exp(z, out=z).sum(axis=1))
 
-    def gradients(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss over the scored places and its gradient for every weight."""
-        w, f = self.weights, self.forward(tokens)
-        flat = np.exp(f["z"])
-        flat /= flat.sum(axis=1, keepdims=True)
-        rows = np.arange(len(flat))
-        on, count = scored.ravel()[:, None].astype(np.float32), max(int(scored.sum()), 1)
-        loss = -float((np.log(flat[rows, classes.ravel()] + 1e-30) * on[:, 0]).sum()) / count
-        flat[rows, classes.ravel()] -= 1
-        dz = flat * on / count
+    def gradients(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the mean loss over the scored places for every weight."""
+        w, f = self.weights, self.forward(tokens, scored)
+        dz = np.exp(f["z"])
+        dz /= dz.sum(axis=1, keepdims=True)
+        dz[np.arange(len(dz)), classes[scored]] -= 1
+        dz /= max(len(dz), 1)
         fold = lambda array: array.reshape(-1, WIDTH)
-        dh = (dz @ w["class"].T).reshape(f["h"].shape)
+        dh = np.zeros_like(f["h"])
+        dh[scored] = dz @ w["class"].T
         dmixed = dh @ w["out"].T
         da = dmixed @ f["v"].transpose(0, 2, 1)
         ds = f["a"] * (da - (da * f["a"]).sum(axis=2, keepdims=True))
@@ -66,18 +65,18 @@ class AttentionModel:
         dtoken = np.zeros_like(w["token"])
         np.add.at(dtoken, tokens.ravel(), fold(dx))
         x = fold(f["x"])
-        return loss, {"token": dtoken, "place": np.pad(dx.sum(axis=0), ((0, WINDOW - dx.shape[1]), (0, 0))),
-                      "query": x.T @ fold(dq) * scale, "key": x.T @ fold(dk), "value": x.T @ fold(dv),
-                      "out": fold(f["mixed"]).T @ fold(dh), "class": fold(f["h"]).T @ dz, "bias": dz.sum(axis=0)}
+        return {"token": dtoken, "place": np.pad(dx.sum(axis=0), ((0, WINDOW - dx.shape[1]), (0, 0))),
+                "query": x.T @ fold(dq) * scale, "key": x.T @ fold(dk), "value": x.T @ fold(dv),
+                "out": fold(f["mixed"]).T @ fold(dh), "class": f["h"][scored].T @ dz, "bias": dz.sum(axis=0)}
 
-    def train(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray, steps: int = 600, batch: int = 256, rate: float = 0.01) -> None:
+    def train(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray, steps: int = 1000, batch: int = 256, rate: float = 0.03) -> None:
         """Adam over random batches of windows, with a falling rate."""
         random = np.random.default_rng(11)
         first = {name: np.zeros_like(value) for name, value in self.weights.items()}
         second = {name: np.zeros_like(value) for name, value in self.weights.items()}
         for step in range(1, steps + 1):
             rows = random.integers(0, len(tokens), batch)
-            _, gradient = self.gradients(tokens[rows], classes[rows], scored[rows])
+            gradient = self.gradients(tokens[rows], classes[rows], scored[rows])
             now = rate * (1 - (step - 1) / steps)
             for name, g in gradient.items():
                 first[name] += 0.1 * (g - first[name])
@@ -85,12 +84,11 @@ class AttentionModel:
                 self.weights[name] -= now * (first[name] / (1 - 0.9 ** step)) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)
 
 
-def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of all tokens by overlapping windows, and which places a window scores: each token once.
 
-    `first` holds the start of each text in a flat array of tokens, plus its
-    end. Also returned is how far back each place may look: its offset in the
-    text.
+    `first` holds the start of each text in a flat array of tokens, plus the
+    end of the last.
     """
     sizes = np.diff(first)
     stride = WINDOW - OVERLAP
@@ -100,4 +98,4 @@ def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offset = begin[:, None] + np.arange(WINDOW)
     scored = (offset < sizes[text][:, None]) & ((begin == 0)[:, None] | (np.arange(WINDOW) >= OVERLAP))
     place = first[:-1][text][:, None] + np.minimum(offset, (sizes[text] - 1)[:, None])
-    return place, scored, offset
+    return place, scored

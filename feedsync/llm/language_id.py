@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.llm.sampling import thin
-from feedsync.llm.text import LOWER, SPACE, map_blocks, utf8
+from feedsync.llm.text import LOWER, map_blocks, utf8
 
 # Training rows read for all languages together, at most; they are shared out evenly.
 TRAINING_ROWS = 4000
@@ -141,6 +141,13 @@ def train_language_model(labelled: DataFrame, language: str = "lang", key: str =
     return LanguageModel(families, family_weights, pairs)
 
 
+def _identify(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    language, score = model.predict(profiles(*utf8(texts)))
+    wordless = np.array([t is None or not any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+    language[wordless], score[wordless] = UNDETERMINED, 0
+    return language, score
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`key`, `lang_pred` and `score` (0 to 1) of every whole text, one row per input row.
 
@@ -148,12 +155,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     columns of `docs` are ignored; a null key stays null.
     """
     def identify(batch: pa.RecordBatch) -> pa.RecordBatch:
-        language, score = model.predict(profiles(*utf8(batch.column("text"))))
-        wordless = np.array([t is None or not any(map(str.isalpha, t)) for t in batch.column("text").to_pylist()])
-        language[wordless], score[wordless] = UNDETERMINED, 0
+        language, score = _identify(batch.column("text"), model)
         return pa.RecordBatch.from_arrays([batch.column("key"), pa.array(language, pa.string()), pa.array(score, pa.float64())],
                                           ["key", "lang_pred", "score"])
 
     kind = docs.schema[key].dataType.simpleString()
     return map_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), identify,
                       f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of `docs`, all columns as they are, whose text has a language: those that aren't `und`."""
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        language, _ = _identify(batch.column(text), model)
+        return batch.filter(pa.array(language != UNDETERMINED))
+
+    return map_blocks(docs, keep, docs.schema, text)

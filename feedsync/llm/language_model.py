@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsync.llm.attention import AttentionModel, windows
+from feedsync.llm.attention import WINDOW, AttentionModel, windows
 from feedsync.llm.sampling import thin
 from feedsync.llm.subwords import SubwordCoder
 from feedsync.llm.text import LOWER, SubstringHashes, map_blocks, per_text, utf8, words
@@ -26,13 +26,13 @@ TRAINING_TEXTS = 3000
 TEXT_WINDOWS = 64
 
 # Classes of subwords that are told apart by context.
-CLASSES = 64
+CLASSES = 192
 
 # The most frequent words, whose counts every task holds. Counts of all other words are joined.
 FREQUENT_WORDS = 100_000
 
-# Windows scored at once.
-_BATCH = 4096
+# Windows scored at once: few enough that their class scores stay in a core's cache.
+_BATCH = 128
 
 
 class _WordCoder:
@@ -80,12 +80,12 @@ class LanguageModel:
         """Log10 probability of each text, given flat ids and the bounds of the texts."""
         before = np.concatenate([[self.start_id], ids[:-1]]).astype(np.int64)
         before[first[:-1]] = self.start_id
-        place, scored, _ = windows(first)
+        place, scored = windows(first)
         result = self.within[ids].astype(np.float64)
         classes = self.classes[ids]
         for at in range(0, len(place), _BATCH):
             here, on = place[at:at + _BATCH], scored[at:at + _BATCH]
-            result[here[on]] += self.attention.log_chance(before[here], classes[here])[on]
+            result[here[on]] += self.attention.log_chance(before[here], classes[here], on)
         return per_text(result, first) / np.log(10)
 
 
@@ -155,7 +155,7 @@ def train_model(docs: DataFrame, counts: DataFrame, texts: int, vocabulary: Voca
         *_, ids, first = coder.sequences(*utf8(batch.column("text")))
         before = np.concatenate([[start_id], ids[:-1]])
         before[first[:-1]] = start_id
-        place, scored, _ = windows(first)
+        place, scored = windows(first)
         text = np.searchsorted(first, place[:, 0], side="right") - 1
         rank = np.arange(len(text)) - np.searchsorted(text, text)
         # Evenly spread windows of a long text.
@@ -167,7 +167,7 @@ def train_model(docs: DataFrame, counts: DataFrame, texts: int, vocabulary: Voca
     rows = map_blocks(thin(docs, "key", TRAINING_TEXTS).select("text"), sample, "before binary, next binary").toPandas().sort_values(["before", "next"])
     uses = _subword_counts(counts, vocabulary)
     uses[vocabulary.end_id] += texts
-    width = windows(np.array([0, 1]))[0].shape[1]
+    width = WINDOW
     before, following = (np.frombuffer(b"".join(rows[name]), np.int32).reshape(-1, width).astype(np.int64) for name in ("before", "next"))
     scored = following >= 0
     classes = _context_classes(before[scored], following[scored], uses)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from feedsync.session import ship_package
 
@@ -36,7 +37,7 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(0, 1 << 64, 256, np.uint
 _powers: dict[int, np.ndarray] = {}
 
 
-def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
                text: str = "text") -> DataFrame:
     """`function` applied to record batches of bounded text size, on the executors.
 
