@@ -28,6 +28,9 @@ ARRAY_BYTES = 2 << 20
 # An anchor with more different pieces than this is compared window by window, which any number of tasks can share.
 MAX_PIECES = 4000
 
+# Bits of the table that tells which documents take part in a join: one megabyte for all tasks.
+FILTER_BITS = 1 << 23
+
 _PLACE_BITS = 26
 
 
@@ -69,8 +72,8 @@ def _pieces(docs: DataFrame, least: int) -> DataFrame:
     return map_blocks(docs, cut_up, f"anchor long, content long, key {docs.schema['key'].dataType.simpleString()}, start int, size int")
 
 
-def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions sorted by the `depth` bytes that follow (equal ones by position), and the rank of each position.
+def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
+    """Rank of each position in suffix order, by the `depth` bytes that follow it; equal bytes share a rank.
 
     Ranks by the first 8 bytes are doubled in reach until they cover `depth`.
     """
@@ -81,12 +84,12 @@ def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     if depth < 8:
         value = value >> np.uint64(8 * (8 - depth))
     while True:
-        order = np.argsort(value, kind="stable")
+        order = np.argsort(value)
         ranked = value[order]
         rank = np.empty(len(data), np.int64)
-        rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]))
+        rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]))[:len(data)]
         if reach == depth:
-            return order, rank
+            return rank
         step = min(reach, depth - reach)
         # Past the end stands a rank below all others.
         follower = np.concatenate([rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64)])
@@ -111,36 +114,35 @@ def _nearest_smaller(position: np.ndarray, common: np.ndarray) -> np.ndarray:
     return shared
 
 
-def longest_previous_factors(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """For each of the sorted `starts`: how many bytes from there on also follow an earlier start.
+def longest_factors(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the sorted `starts`: how many bytes from there on also follow an earlier, and a later, start.
 
     Lengths are capped at `depth`, and shorter ones are given as 0. The longest
     earlier match of a suffix is with the nearest suffix of smaller position on
-    one of its two sides in suffix order.
+    one of its two sides in suffix order; likewise for later ones.
     """
-    _, rank = suffix_order(data, depth)
-    order = starts[np.argsort(rank[starts], kind="stable")]
-    common = np.where(np.append(False, rank[order[1:]] == rank[order[:-1]]), depth, 0)
-    before = _nearest_smaller(order, common)
-    after = _nearest_smaller(order[::-1], np.append(0, common[1:][::-1]))[::-1]
-    result = np.zeros(len(data), np.int64)
-    result[order] = np.maximum(before, after)
-    return result[starts]
+    rank = suffix_ranks(data, depth)[starts]
+    place = np.argsort(rank, kind="stable")
+    common = np.where(np.append(False, rank[place[1:]] == rank[place[:-1]])[:len(place)], depth, 0)
+    turned = np.append(0, common[1:][::-1])[:len(place)]
+    results = []
+    for position in (place, -place):
+        longest = np.empty(len(starts), np.int64)
+        longest[place] = np.maximum(_nearest_smaller(position, common), _nearest_smaller(position[::-1], turned)[::-1])
+        results.append(longest)
+    return results[0], results[1]
 
 
 def _matching_windows(texts: list[bytes], least: int, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
     """Piece and offset of each window of `least` bytes that another window equals (an earlier one, if `keep_first`)."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(text) for text in texts])
-    first = np.cumsum(sizes) - sizes
-    piece = np.repeat(np.arange(len(texts)), sizes - least + 1)
-    starts = np.arange(len(piece)) + (first - (np.cumsum(sizes - least + 1) - (sizes - least + 1)))[piece]
-    found = longest_previous_factors(data, starts, least) >= least
-    if not keep_first:
-        # Read backwards, later matches are earlier ones: the reversed windows have the same matches.
-        turned = len(data) - least - starts[::-1]
-        found |= longest_previous_factors(data[::-1], turned, least)[::-1] >= least
-    return piece[found], starts[found] - first[piece[found]]
+    windows = sizes - least + 1
+    piece = np.repeat(np.arange(len(texts)), windows)
+    offset = np.arange(len(piece)) - (np.cumsum(windows) - windows)[piece]
+    earlier, later = longest_factors(data, (np.cumsum(sizes) - sizes)[piece] + offset, least)
+    found = earlier >= least if keep_first else (earlier >= least) | (later >= least)
+    return piece[found], offset[found]
 
 
 def _joined(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +153,20 @@ def _joined(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return start[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)] if len(start) else end
 
 
+def _likely(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """`docs` with `likely`: true for every row whose key is in `keys`, and for few others.
+
+    Keys set bits in a table of fixed size that all tasks hold, so that a join
+    need not move the texts of documents it would drop.
+    """
+    slot = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
+    bit = (F.col("slot") % 64).cast("int")
+    words = (keys.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")))
+    return (docs.withColumn("slot", slot).withColumn("word", F.floor(F.col("slot") / 64)).join(F.broadcast(words), "word", "left")
+            .withColumn("likely", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("slot", "word", "bits"))
+
+
 def _compared(docs: DataFrame, pieces: DataFrame, least: int, keep_first: bool) -> DataFrame:
     """Spans `key`, `start`, `end` that partly equal pieces around one anchor have in common."""
     kind = docs.schema["key"].dataType.simpleString()
@@ -168,7 +184,8 @@ def _compared(docs: DataFrame, pieces: DataFrame, least: int, keep_first: bool)
             [pa.array(anchor, pa.int64()), pa.array(hot, pa.bool_()), pa.array(key, batch.column("key").type), pa.array(start, pa.int32()), pa.array(content, pa.binary())],
             ["anchor", "hot", "key", "start", "content"])
 
-    texts = map_blocks(docs.join(lists, "key"), read, f"anchor long, hot boolean, key {kind}, start int, content binary")
+    wanted = _likely(docs, pieces.select("key")).where("likely").drop("likely")
+    texts = map_blocks(wanted.join(lists, "key"), read, f"anchor long, hot boolean, key {kind}, start int, content binary")
 
     def match(group: pa.Table) -> pa.Table:
         group = group.sort_by([("key", "ascending"), ("start", "ascending")])
@@ -257,5 +274,8 @@ def remove_repeats(docs: DataFrame, least: int = 200, keep_first: bool = True, w
         return pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), pa.array(removed, spans_type), pa.array(kept, pa.binary())],
                                           ["key", "n_bytes", "removed", "kept"])
 
-    joined = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(spans.withColumnRenamed(key, "key"), "key", "left")
+    spans = cut(spans.withColumnRenamed(key, "key"))
+    flagged = _likely(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), spans)
+    joined = (flagged.where("likely").drop("likely").join(spans, "key", "left")
+              .union(flagged.where("not likely").select("key", "text", F.lit(None).cast(spans.schema["spans"].dataType))))
     return map_blocks(joined, remove, f"key {kind}, n_bytes long, removed array<struct<start: int, end: int>>, kept binary").withColumnRenamed("key", key)

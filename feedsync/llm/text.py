@@ -68,7 +68,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = B
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and each text's start plus the end of the last."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     if len(column) == 0 or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
