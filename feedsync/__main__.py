@@ -75,8 +75,8 @@ def main(argv=None) -> None:
         write_tables(materialize(run.result()), args.store)
     elif args.command == "export":
         refused = write_documents(_tables(spark, args), args.output, args.style)
-        if refused:
-            print("refused, feeds without a stored version: " + ", ".join(refused))
+        # Named in full beside the export; there may be very many.
+        refused.write.mode("errorifexists").json(f"{args.output.rstrip('/')}-refused")
     elif args.command == "stream-documents":
         if args.tables:
             runners.start_store(read_table_folder(spark, args.tables), args.store)

@@ -80,7 +80,7 @@ def near_duplicate_tag_names(tags: DataFrame) -> DataFrame:
 
 def empty_resources(feeds: DataFrame, states: DataFrame) -> DataFrame:
     """State rows of resources without any feed."""
-    return states.join(feeds.select("resource_name"), "resource_name", "left_anti").select(
+    return states.join(feeds.select("resource_name").distinct(), "resource_name", "left_anti").select(
         "resource_name", "version_datetime"
     )
 

@@ -128,24 +128,19 @@ def feeds_without_state(tables: Tables) -> DataFrame:
     return counts.join(tables.states.select("resource_name"), "resource_name", "left_anti")
 
 
-def refused_resources(tables: Tables, shown: int = 20) -> list[str]:
-    """Up to `shown` names of resources that have feeds but no stored version, sorted."""
-    return [r["resource_name"] for r in feeds_without_state(tables).orderBy("resource_name").limit(shown).collect()]
-
-
-def write_documents(tables: Tables, output: str, style: str = QUOTED, strict: bool = False) -> list[str]:
-    """Write one text file per resource under `<output>/resource_name=<name>/`; return refused names.
+def write_documents(tables: Tables, output: str, style: str = QUOTED, strict: bool = False) -> DataFrame:
+    """Write one text file per resource under `<output>/resource_name=<name>/`; return the refused resources.
 
     A resource's lines are streamed in document order by one task, header
     first, so no document is ever held as a single value: the file is the
     header line followed by each fragment. Resources that have feeds but no
-    stored version are refused: they are not written, and their names are
-    returned (the first 20), or raised before anything is written when
-    `strict`.
+    stored version are refused: they are not written, and all of them are
+    returned as `feeds_without_state` gives them. With `strict`, a refused
+    resource is an error before anything is written.
     """
-    refused = refused_resources(tables)
-    if refused and strict:
-        raise ValueError("resources with feeds but no stored version cannot be exported: " + ", ".join(refused))
+    refused = feeds_without_state(tables)
+    if strict and (first := refused.orderBy("resource_name").first()):
+        raise ValueError(f"resources with feeds but no stored version cannot be exported, {first['resource_name']} among them")
     heads = tables.states.select(
         "resource_name",
         F.lit(0).alias("__part"),

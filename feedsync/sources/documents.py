@@ -69,15 +69,24 @@ def read_yaml_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(YAML_FILE_SCHEMA).parquet(path)
 
 
+def _unescape(path):
+    """Undo %xx escapes; a plus sign is a character of its own in paths."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
 def read_yaml_folder(spark: SparkSession, path: str) -> DataFrame:
     """Landed files read from a folder, each file whole, as yaml_files rows.
 
+    Files end in .yaml, or in .txt as exports write them. Characters that a
+    file URI or a `resource_name=` folder escapes come back as they were, so
+    an exported resource is imported under its own name.
+
     `wholetext` goes to `.text()` itself: set as an option it is overridden
     and the files are split into lines.
     """
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.yaml")
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{yaml,txt}")
     return texts.select(
-        F.col("_metadata.file_path").alias("path"),
+        _unescape(_unescape(F.col("_metadata.file_path"))).alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.octet_length("value").cast("bigint").alias("size_bytes"),
         F.col("value").alias("content"),

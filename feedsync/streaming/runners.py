@@ -16,6 +16,7 @@ The store must hold the starting tables as generation 0 (`start_store`).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,6 @@ from feedsync.session import checkpoint_dir
 from feedsync.sources.tables import (
     Tables,
     complete_folders,
-    generation_folder,
     read_store,
     sets_holding,
     write_tables,
@@ -98,15 +98,32 @@ def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool):
     return query
 
 
-def apply_document_batch(spark: SparkSession, store: str):
-    """foreachBatch function: import one micro-batch of landed files in landing order."""
+def batch_marker(checkpoint: str, batch_id: int) -> str:
+    """Name of the part that marks a generation as the result of one micro-batch of one stream.
+
+    A stream is known by its checkpoint folder, so generations that other
+    jobs or streams write to the same store are never taken for its own.
+    """
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    return f"batch-{stream}-{batch_id}"
+
+
+def is_applied(spark: SparkSession, store: str, marker: str) -> bool:
+    """Whether a complete generation carries the marker."""
+    done = {folder.rsplit("/", 1)[1] for folder in complete_folders(spark, store).values()}
+    return not done.isdisjoint(sets_holding(spark, store, f"{marker}/_SUCCESS"))
+
+
+def apply_document_batch(spark: SparkSession, store: str, checkpoint: str):
+    """foreachBatch function: import one micro-batch of landed files in landing order into the newest tables."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if generation_folder(spark, store, batch_id + 1) is not None:
+        marker = batch_marker(checkpoint, batch_id)
+        if is_applied(spark, store, marker):
             return
-        run = import_in_landing_order(batch, read_store(spark, store, batch_id))
+        run = import_in_landing_order(batch, read_store(spark, store))
         decisions = run.decisions.select("path", "resource_name", "version", "current_version", "status")
-        write_tables(run.result(), store, batch_id + 1, {DECISIONS: decisions, VIOLATIONS: run.violations})
+        write_tables(run.result(), store, extras={marker: spark.range(1), DECISIONS: decisions, VIOLATIONS: run.violations})
 
     return apply
 
@@ -115,7 +132,7 @@ def run_document_stream(
     stream: DataFrame, store: str, checkpoint: str, available_now: bool = True
 ):
     """Import landed files continuously into the store; returns the streaming query."""
-    return _run(stream, apply_document_batch(stream.sparkSession, store), checkpoint, available_now)
+    return _run(stream, apply_document_batch(stream.sparkSession, store, checkpoint), checkpoint, available_now)
 
 
 def _generation_parts(spark: SparkSession, store: str, name: str, first: int, last: int) -> list[str]:
@@ -126,31 +143,39 @@ def _generation_parts(spark: SparkSession, store: str, name: str, first: int, la
     return [f"{folder}/{name}" for folder in folders if folder.rsplit("/", 1)[1] in holding]
 
 
-def change_history(spark: SparkSession, store: str, before_batch: int) -> DataFrame:
-    """Log rows committed by every micro-batch before `before_batch`."""
-    paths = _generation_parts(spark, store, LOG, 1, before_batch)
+def change_history(spark: SparkSession, store: str) -> DataFrame:
+    """Log rows committed by every earlier micro-batch."""
+    paths = _generation_parts(spark, store, LOG, 0, 1 << 62)
     if not paths:
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(*paths)
 
 
-def apply_change_batch(spark: SparkSession, store: str):
-    """foreachBatch function: apply one micro-batch of the change log on top of the earlier ones."""
+def keys_before_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Keys of the feeds that jobs other than the change stream stored: at the start of the store, or since."""
+    done = complete_folders(spark, store)
+    logged = set(sets_holding(spark, store, LOG))
+    others = [g for g in sorted(done) if done[g].rsplit("/", 1)[1] not in logged] or sorted(done)
+    first, last = (read_store(spark, store, g).feeds.select(*KEY) for g in (others[0], others[-1]))
+    return first if others[0] == others[-1] else first.union(last).distinct()
+
+
+def apply_change_batch(spark: SparkSession, store: str, checkpoint: str):
+    """foreachBatch function: apply one micro-batch of the change log to the newest tables."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if generation_folder(spark, store, batch_id + 1) is not None:
+        marker = batch_marker(checkpoint, batch_id)
+        if is_applied(spark, store, marker):
             return
-        base = read_store(spark, store, 0).feeds.select(*KEY)
-        history = change_history(spark, store, batch_id)
-        run = IncrementalChangeRun(batch, read_store(spark, store, batch_id), base, history)
-        write_tables(run.result(), store, batch_id + 1, {LOG: run.log, QUARANTINE: run.quarantined})
+        run = IncrementalChangeRun(batch, read_store(spark, store), keys_before_changes(spark, store), change_history(spark, store))
+        write_tables(run.result(), store, extras={marker: spark.range(1), LOG: run.log, QUARANTINE: run.quarantined})
 
     return apply
 
 
 def run_change_stream(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """Apply the change log continuously to the store; returns the streaming query."""
-    return _run(stream, apply_change_batch(stream.sparkSession, store), checkpoint, available_now)
+    return _run(stream, apply_change_batch(stream.sparkSession, store, checkpoint), checkpoint, available_now)
 
 
 def stream_decisions(spark: SparkSession, store: str) -> DataFrame:
