@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.llm.boosting import CalibratedTrees, train_trees
@@ -125,35 +125,65 @@ class ToxicityModel:
     trees: CalibratedTrees
 
 
+def _contexts(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different terms of a block with the word before each (0 at the start of a text); only the `wanted` terms, if given (sorted)."""
+    terms = _terms(*utf8(batch.column("text")))
+    if not len(terms.starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    term = terms.hashes.ravel()
+    before = np.roll(terms.hashes[:, 0], 1)
+    before[terms.first[:-1][np.diff(terms.first) > 0]] = 0
+    before = np.repeat(before, terms.hashes.shape[1])
+    if wanted is not None:
+        known = wanted[np.minimum(np.searchsorted(wanted, term), len(wanted) - 1)] == term
+        term, before = term[known], before[known]
+    order = np.lexsort([before, term])
+    term, before = term[order], before[order]
+    fresh = np.ones(len(term), bool)
+    fresh[1:] = (term[1:] != term[:-1]) | (before[1:] != before[:-1])
+    return term[fresh], before[fresh]
+
+
+def _pairs(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """`term` and `before` of every text, repeated at most once a block."""
+    def emit(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)) for part in _contexts(batch, wanted)], ["term", "before"])
+
+    return map_blocks(texts.select("text"), emit, "term long, before long")
+
+
 def _learn_lexicon(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Terms typical of toxic texts.
 
     Support is the number of different words that a term follows, so many
     copies of one toxic text don't bring its other words into the lexicon.
+
+    Common words follow so many others that their pairs would make up nearly
+    all rows to shuffle. What a term follows within one block of clean texts is
+    a lower bound of all it follows there, and already rules those words out;
+    only the terms left are counted in full.
     """
-    def contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = utf8(batch.column("text"))
-        terms = _terms(data, offsets)
-        toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False), np.diff(terms.first)).astype(bool)
-        before = np.concatenate([[0], terms.hashes[:-1, 0]]).astype(np.uint64) if len(toxic) else np.zeros(0, np.uint64)
-        term = terms.hashes.ravel()
-        pair = np.stack([term, np.repeat(before, 1 + len(PREFIXES)), np.repeat(toxic, 1 + len(PREFIXES)).astype(np.uint64)], axis=1)
-        order = np.lexsort(pair.T)
-        pair = pair[order]
-        fresh = np.append(True, (pair[1:] != pair[:-1]).any(axis=1)) if len(pair) else np.zeros(0, bool)
-        pair = pair[fresh]
-        return pa.RecordBatch.from_arrays([pa.array(pair[:, 0].view(np.int64)), pa.array(pair[:, 1].view(np.int64)), pa.array(pair[:, 2] > 0)],
-                                          ["term", "before", "toxic"])
-
-    seen = map_blocks(labelled.select("text", "toxic"), contexts, "term long, before long, toxic boolean")
     total = labelled.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows")).first()
     if not total["toxic"] or total["toxic"] == total["rows"]:
         return np.zeros(0, np.uint64), np.zeros(0)
     others = (total["rows"] - total["toxic"]) / total["toxic"]
-    found = (seen.groupBy("term", "before", "toxic").agg(F.lit(1).alias("one"))
-             .groupBy("term").agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("misses"))
-             .where(F.col("hits") >= MIN_CONTEXTS)
-             .withColumn("ratio", F.col("hits") * others / (F.col("misses") + 0.5 * others))
+
+    def ratio(misses: str) -> Column:
+        return F.col("hits") * others / (F.coalesce(misses, F.lit(0)) + 0.5 * others)
+
+    def bound(batch: pa.RecordBatch) -> pa.RecordBatch:
+        term, counts = np.unique(_contexts(batch)[0], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(counts, pa.int64())], ["term", "seen"])
+
+    toxic, clean = labelled.where("toxic = 1"), labelled.where("toxic = 0")
+    hits = (_pairs(toxic).distinct().groupBy("term").agg(F.count("*").alias("hits")).where(F.col("hits") >= MIN_CONTEXTS))
+    least = map_blocks(clean.select("text"), bound, "term long, seen long").groupBy("term").agg(F.max("seen").alias("least"))
+    likely = hits.join(least, "term", "left").where(ratio("least") >= MIN_RATIO).select("term", "hits").toPandas()
+    if likely.empty:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    wanted = np.sort(likely.term.to_numpy(np.int64).view(np.uint64))
+    misses = _pairs(clean, wanted).distinct().groupBy("term").agg(F.count("*").alias("misses"))
+    found = (labelled.sparkSession.createDataFrame(likely).join(misses, "term", "left").withColumn("ratio", ratio("misses"))
              .where(F.col("ratio") >= MIN_RATIO)
              .orderBy(F.desc("ratio"), "term").limit(LEXICON_TERMS).toPandas())
     lexicon = found.term.to_numpy(np.int64).view(np.uint64)
