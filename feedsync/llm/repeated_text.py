@@ -5,8 +5,8 @@ texts are cut into overlapping pieces by content: every window of `least`
 bytes belongs to the piece around its smallest k-gram hash, its anchor, and
 equal windows have equal anchors wherever they stand. Pieces whose anchor is
 unique hold no match, and equal pieces match as a whole. Only what is left,
-different pieces around the same anchor, goes into suffix arrays, many anchors
-to an array of bounded size.
+different pieces that agree around the same anchor, goes into suffix arrays,
+many anchors to an array of bounded size.
 """
 
 from __future__ import annotations
@@ -44,7 +44,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pieces(docs: DataFrame, least: int) -> DataFrame:
-    """`anchor`, `content` (hashes), `key`, `start` and `size` of every piece of every text."""
+    """`anchor`, `content` (hashes), `key`, `start` and `size` of every piece of every text, and its `left` and `right`.
+
+    A window holds its anchor and half of its other bytes or more on one side
+    of it. `left` and `right` are hashes of the anchor with so many bytes on
+    that side, null where the piece has fewer, so pieces with a window in
+    common also have one of the two in common.
+    """
+    half = (least - ANCHOR + 1) // 2
+
+    def side(hashes: SubstringHashes, start: np.ndarray, end: np.ndarray, inside: np.ndarray) -> pa.Array:
+        value = hashes.of(np.where(inside, start, 0), np.where(inside, end, 0)) >> np.uint64(32)
+        return pa.array(value.astype(np.uint32).view(np.int32), mask=~inside)
+
     def cut_up(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = utf8(batch.column("text"))
         starts = ends = at = np.zeros(0, np.int64)
@@ -66,10 +78,26 @@ def _pieces(docs: DataFrame, least: int) -> DataFrame:
         owner = np.searchsorted(offsets, starts, side="right") - 1
         return pa.RecordBatch.from_arrays(
             [pa.array(hashes.of(at, at + ANCHOR).view(np.int64)), pa.array(hashes.of(starts, ends).view(np.int64)),
-             batch.column("key").take(pa.array(owner)), pa.array(starts - offsets[owner], pa.int32()), pa.array(ends - starts, pa.int32())],
-            ["anchor", "content", "key", "start", "size"])
+             batch.column("key").take(pa.array(owner)), pa.array(starts - offsets[owner], pa.int32()), pa.array(ends - starts, pa.int32()),
+             side(hashes, at - half, at + ANCHOR, at - starts >= half), side(hashes, at, at + ANCHOR + half, ends - at - ANCHOR >= half)],
+            ["anchor", "content", "key", "start", "size", "left", "right"])
 
-    return map_blocks(docs, cut_up, f"anchor long, content long, key {docs.schema['key'].dataType.simpleString()}, start int, size int")
+    return map_blocks(docs, cut_up, f"anchor long, content long, key {docs.schema['key'].dataType.simpleString()}, start int, size int, left int, right int")
+
+
+def _overlapping(kinds: DataFrame) -> DataFrame:
+    """The `kinds` of pieces that may have a window in common with another kind; `hot` marks anchors with very many.
+
+    Most pieces that meet in an anchor share a phrase by chance and nothing
+    around it. They leave here, before any text is moved.
+    """
+    sides = kinds.select("anchor", "content", "first", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("left").alias("hash")),
+                                                                         F.struct(F.lit(1).alias("side"), F.col("right").alias("hash")))).alias("part"))
+    sides = sides.select("anchor", "content", "first", "part.*").where("hash is not null")
+    common = sides.groupBy("anchor", "side", "hash").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    found = cut(sides.join(common, ["anchor", "side", "hash"], "left_semi").groupBy("anchor", "content").agg(F.min("first").alias("first")))
+    sizes = found.groupBy("anchor").agg((F.count("*") > MAX_PIECES).alias("hot"))
+    return found.join(sizes, "anchor").select("first.*", "anchor", "hot")
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
@@ -232,9 +260,9 @@ def repeated_spans(docs: DataFrame, least: int = 200, keep_first: bool = True, k
     pieces = _pieces(docs, least)
     repeated = pieces.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1").select("anchor")
     shared = cut(pieces.join(repeated, "anchor", "left_semi"))
-    kinds = cut(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("first")))
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    to_compare = cut(kinds.join(mixed, "anchor").select("first.*", "anchor", (F.col("kinds") > MAX_PIECES).alias("hot")))
+    kinds = cut(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("first"),
+                                                            F.min("left").alias("left"), F.min("right").alias("right")))
+    to_compare = cut(_overlapping(kinds))
     copies = shared.join(kinds.where("copies > 1").select("content", "first"), "content")
     if keep_first:
         copies = copies.where((F.col("key") != F.col("first.key")) | (F.col("start") != F.col("first.start")))
