@@ -26,25 +26,33 @@ class AttentionModel:
     def forward(self, tokens: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """All layers for windows of token ids; `z` holds the scores of the classes at the scored places."""
         w = self.weights
-        x = w["token"][tokens] + w["place"][:tokens.shape[1]]
-        q, k, v = x @ (w["query"] * WIDTH ** -0.5), x @ w["key"], x @ w["value"]
+        x = w["token"].take(tokens, axis=0)
+        x += w["place"][:tokens.shape[1]]
+        # One product over all windows is much faster than one for each.
+        apply = lambda values, weight: (values.reshape(-1, WIDTH) @ weight).reshape(values.shape)
+        q, k, v = apply(x, w["query"] * WIDTH ** -0.5), apply(x, w["key"]), apply(x, w["value"])
         a = q @ k.transpose(0, 2, 1)
         a += _MASK[:tokens.shape[1], :tokens.shape[1]]
         # Scores stay small; the clip only guards against overflow.
         np.exp(np.minimum(a, 60, out=a), out=a)
-        a /= a.sum(axis=2, keepdims=True)
+        a /= (a @ np.ones(tokens.shape[1], np.float32))[..., None]
         mixed = a @ v
-        h = x + mixed @ w["out"]
-        z = h[scored] @ w["class"]
+        h = apply(mixed, w["out"])
+        h += x
+        last = h.reshape(-1, WIDTH).take(np.flatnonzero(scored), axis=0)
+        z = last @ w["class"]
         z += w["bias"]
-        z -= z.max(axis=1, keepdims=True)
+        # No score is larger than this bound, so most batches need no shift to keep their exponentials finite.
+        bound = np.sqrt((last ** 2).sum(axis=1).max(initial=0) * (w["class"] ** 2).sum(axis=0).max()) + np.abs(w["bias"]).max()
+        if not bound < 60:
+            z -= z.max(axis=1, keepdims=True)
         return {"x": x, "q": q, "k": k, "v": v, "a": a, "mixed": mixed, "h": h, "z": z}
 
     def log_chance(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log-probability of the given next class at each scored place, in order."""
         z = self.forward(tokens, scored)["z"]
-        picked = z[np.arange(len(z)), classes[scored]]
-        return picked - np.log(np.exp(z, out=z).sum(axis=1))
+        picked = z.ravel().take(np.arange(len(z)) * z.shape[1] + classes[scored])
+        return picked - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
     def gradients(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss over the scored places for every weight."""

@@ -32,7 +32,7 @@ CLASSES = 192
 FREQUENT_WORDS = 100_000
 
 # Windows scored at once: few enough that their class scores stay in a core's cache.
-_BATCH = 128
+_BATCH = 192
 
 
 class _WordCoder:
