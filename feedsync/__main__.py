@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from feedsync.plans.changes import apply_changes
 from feedsync.plans.exports import PLAIN, QUOTED, write_documents
 from feedsync.plans.imports import run_import
+from feedsync.plans.repair import repair_tables
 from feedsync.plans.tag_deletes import delete_tags
 from feedsync.schemas import CHANGE_SCHEMA, TAG_DELETE_SCHEMA
 from feedsync.session import configure
@@ -46,6 +47,7 @@ def main(argv=None) -> None:
     p.add_argument("--quarantine")
     p = command("delete-tags", "apply tag delete requests (Parquet)")
     p.add_argument("--requests", required=True)
+    command("repair", "merge tags stored twice, drop references to missing tags and recount")
     p = command("export", "write one document per resource")
     p.add_argument("--output", required=True)
     p.add_argument("--style", choices=[PLAIN, QUOTED], default=QUOTED)
@@ -73,6 +75,8 @@ def main(argv=None) -> None:
     elif args.command == "delete-tags":
         run = delete_tags(spark.read.schema(TAG_DELETE_SCHEMA).parquet(args.requests), _tables(spark, args))
         write_tables(materialize(run.result()), args.store)
+    elif args.command == "repair":
+        write_tables(materialize(repair_tables(_tables(spark, args))), args.store)
     elif args.command == "export":
         refused = write_documents(_tables(spark, args), args.output, args.style)
         # Named in full beside the export; there may be very many.

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A version is a calendar date, optionally with a time, a fraction of up to six
-# digits and a `Z` or +-hh:mm offset (no offset means UTC).
+# digits and a `Z` or +-hh:mm offset below 24 hours (no offset means UTC).
 VERSION_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:(?:[Tt]|[ \t]+)(\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:[ \t]*(Z|[+-]\d{2}:\d{2}))?)?$"
+    r"(?:(?:[Tt]|[ \t]+)(\d{1,2}):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))?(?:[ \t]*(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d))?)?$"
 )
 
 
@@ -45,8 +45,3 @@ def ordered_collect(position: Column, value: Column) -> Column:
 def code_points(text: Column) -> Column:
     """Length in Unicode code points."""
     return F.char_length(text)
-
-
-def nulls_last_position(position: Column) -> Column:
-    """Sort key placing NULL positions after every number."""
-    return F.struct(position.isNull().alias("missing"), position.alias("position"))

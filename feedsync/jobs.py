@@ -17,6 +17,7 @@ from feedsync.operators import counts, dictionary, items, versions
 from feedsync.plans import changes as change_plan
 from feedsync.plans import exports
 from feedsync.plans import imports as import_steps
+from feedsync.plans import repair
 from feedsync.plans import tag_deletes as tag_delete_plan
 from feedsync.schemas import CHANGE_SCHEMA, FEED_COLUMNS, KEY, TAG_DELETE_SCHEMA
 from feedsync.session import configure
@@ -244,15 +245,20 @@ def upsert_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    return change_run(spark, folder).inserted()[0]
+    return change_run(spark, folder).inserted()[0].feeds
 
 
 def update_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    return change_run(spark, folder).updated()[0]
+    return change_run(spark, folder).updated().feeds
 
 
 def delete_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    return change_run(spark, folder).deleted()[0]
+    return change_run(spark, folder).deleted().feeds
+
+
+def refused_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming feeds that an insert refuses, as their key is stored already."""
+    return change_run(spark, folder).inserted()[1]
 
 
 def export_changed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,6 +380,16 @@ def two_way_sync(spark: SparkSession, folder: str) -> DataFrame:
     return result.exported
 
 
+def repair_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored feeds with one id per tag name and no reference to a missing tag."""
+    return repair.repair_tables(tables(spark, folder)).feeds
+
+
+def repair_tables_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The tag dictionary with one id per name and exact counts."""
+    return repair.repair_tables(tables(spark, folder)).tags
+
+
 def quarantined_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows the rules reject, once per seq, with every rule each breaks."""
     run = change_run(spark, folder)

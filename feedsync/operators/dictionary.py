@@ -64,11 +64,12 @@ def new_names(occurrences: DataFrame, dictionary: DataFrame, order: list) -> Dat
     `occurrences` holds one row per tag occurrence with a `name` column and the
     columns of `order`, which must identify each occurrence.
     """
+    # Grouped before the join, so that a frequent name reaches it as one row.
     first = (
         occurrences.where(F.col("name").isNotNull())
-        .join(dictionary.select("name").distinct(), "name", "left_anti")
         .groupBy("name")
         .agg(F.min(F.struct(*order)).alias("first"))
+        .join(dictionary.select("name").distinct(), "name", "left_anti")
     )
     return number_rows(first, [F.col("first")], "rank").select("name", "rank")
 

@@ -1,166 +1,102 @@
-"""Exact global numbering of rows by a total order, without a one-task window.
-
-A `row_number()` over an unpartitioned window moves every row into one task.
-Here rows are range-partitioned by the order and sorted, each partition
-numbers its own rows, and a table of per-partition counts (one row per
-partition, so tiny and safe to broadcast) supplies the offsets. The numbered
-rows are checkpointed first, so a recomputed partition cannot come back with
-other boundaries than the counts were taken from.
+"""Exact numbering and ordered lookups over rows of any number, without a one-task window.
+
+A window over a whole table, or over one very large group, moves all its rows
+into one task. Here rows are range-partitioned by group and order, each
+partition looks at its own rows, and a table with one row per partition and
+group carries over what earlier partitions hold. The partitioned rows are
+checkpointed first, so a recomputed partition cannot come back with other
+boundaries than that table was taken from.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsync.session import checkpoint_dir
+from feedsync.session import cut
+
+PART = "__part"
+
 
+def _spread(df: DataFrame, by: list, order: list) -> DataFrame:
+    """Rows range-partitioned by (group, order), tagged with their partition and saved."""
+    return cut(df.repartitionByRange(*by, *order).withColumn(PART, F.spark_partition_id()))
 
-# Up to this many rows, numbering runs as one ordered window in one task.
-ONE_TASK_ROWS = 200_000
 
+def _with_parts(rows: DataFrame, parts: DataFrame, by: list) -> DataFrame:
+    """`rows` with the columns that `parts` holds for their partition and group; NULL is a group too."""
+    keys = [PART, *by]
+    renamed = parts.withColumnsRenamed({name: f"__of_{name}" for name in keys})
+    same = reduce(lambda a, b: a & b, [rows[name].eqNullSafe(renamed[f"__of_{name}"]) for name in keys])
+    return rows.join(renamed, same).drop(*[f"__of_{name}" for name in keys])
 
-def number_rows(df: DataFrame, order: list, name: str = "rank", reliable: bool = True) -> DataFrame:
-    """Add `name` = 1, 2, ... following `order`, which must be a total order.
 
-    The rows are counted first: a set proven to hold at most ONE_TASK_ROWS
-    rows (new tag names usually are) is numbered by a plain window in one
-    task; a larger one is spread as described above.
-    """
-    if df.count() <= ONE_TASK_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    part, local = "__part", "__local"
-    spread = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(part, F.spark_partition_id())
-    numbered = spread.withColumn(local, F.row_number().over(Window.partitionBy(part).orderBy(*order)))
-    if reliable:
-        checkpoint_dir(df.sparkSession)
-        numbered = numbered.checkpoint(eager=True)
-    counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        part,
-        (F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    ).fillna(0, subset=["__offset"])
+def number_rows(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Add `name` = 1, 2, ... following `order`, which must be a total order."""
+    spread = _spread(df, [], order)
+    numbered = spread.withColumn("__local", F.row_number().over(Window.partitionBy(PART).orderBy(*order)))
+    # One row per partition, so a single task and a broadcast are safe.
+    counts = spread.groupBy(PART).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(PART, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     return (
-        numbered.join(F.broadcast(offsets), part)
-        .withColumn(name, (F.col("__offset") + F.col(local)).cast("bigint"))
-        .drop(part, local, "__offset")
+        numbered.join(F.broadcast(offsets), PART)
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
+        .drop(PART, "__local", "__offset")
     )
 
 
 def number_within(df: DataFrame, by: list, order: list, name: str = "rank") -> DataFrame:
-    """Add `name` = 1, 2, ... within each group of `by`, following `order` (a total order per group).
-
-    Group sizes are counted first (a partial-aggregated count, one row per
-    group). When the largest group holds at most ONE_TASK_ROWS rows, a window
-    partitioned by the group is used. Otherwise one group may be too large
-    for one task, so rows are range-partitioned by (group, order), each
-    partition numbers its own rows per group, and the offsets come from a
-    table of per-(partition, group) counts, which holds at most one row per
-    group plus one per partition boundary.
-    """
-    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= ONE_TASK_ROWS:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
-    part, local = "__part", "__local"
-    keys = [*by, *order]
-    spread = df.repartitionByRange(*keys).withColumn(part, F.spark_partition_id())
-    checkpoint_dir(df.sparkSession)
-    spread = spread.checkpoint(eager=True)
-    numbered = spread.withColumn(local, F.row_number().over(Window.partitionBy(part, *by).orderBy(*order)))
-    counts = spread.groupBy(part, *by).agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(part, *by, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    """Add `name` = 1, 2, ... within each group of `by`, following `order` (a total order per group)."""
+    spread = _spread(df, by, order)
+    numbered = spread.withColumn("__local", F.row_number().over(Window.partitionBy(PART, *by).orderBy(*order)))
+    counts = spread.groupBy(PART, *by).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(PART, *by, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     return (
-        numbered.join(offsets, [part, *by])
-        .withColumn(name, (F.col("__offset") + F.col(local)).cast("bigint"))
-        .drop(part, local, "__offset")
+        _with_parts(numbered, offsets, by)
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
+        .drop(PART, "__local", "__offset")
     )
 
 
-def _largest_group(df: DataFrame, by: list) -> int:
-    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-
-
-def _spread(df: DataFrame, by: list, order: list) -> DataFrame:
-    """Rows range-partitioned by (group, order), tagged with their partition and saved."""
-    spread = df.repartitionByRange(*by, *order).withColumn("__part", F.spark_partition_id())
-    checkpoint_dir(df.sparkSession)
-    return spread.checkpoint(eager=True)
-
-
 def previous_within(df: DataFrame, by: list, order: list, value: str, name: str) -> DataFrame:
     """Add `name` = `value` of the previous row of the same group in `order`; NULL for the first row.
 
-    Also adds `__first_in_group` (True on the first row). Groups of at most
-    ONE_TASK_ROWS rows use a window per group; otherwise each range partition
-    takes the previous row locally, and the first row of a group within a
-    partition reads the group's last value in the earlier partitions from a
-    table with one row per (partition, group).
+    Also adds `__first_in_group` (True on the first row).
     """
-    if _largest_group(df, by) <= ONE_TASK_ROWS:
-        w = Window.partitionBy(*by).orderBy(*order)
-        return df.withColumn(name, F.lag(value).over(w)).withColumn("__first_in_group", F.row_number().over(w) == 1)
     spread = _spread(df, by, order)
-    w = Window.partitionBy("__part", *by).orderBy(*order)
+    w = Window.partitionBy(PART, *by).orderBy(*order)
     local = spread.withColumn("__lag", F.lag(value).over(w)).withColumn("__n", F.row_number().over(w))
-    tops = spread.groupBy("__part", *by).agg(F.max_by(value, F.struct(*order)).alias("__last"))
-    earlier = tops.select(
-        "__part",
-        *by,
-        F.lag("__last").over(Window.partitionBy(*by).orderBy("__part")).alias("__before"),
-        (F.row_number().over(Window.partitionBy(*by).orderBy("__part")) == 1).alias("__first_part"),
-    )
-    joined = local.join(earlier, ["__part", *by])
+    # In a struct, a last value of NULL differs from no earlier rows.
+    last = spread.groupBy(PART, *by).agg(F.max_by(F.struct(F.col(value).alias("v")), F.struct(*order)).alias("__last"))
+    parts = Window.partitionBy(*by).orderBy(PART)
+    earlier = last.select(PART, *by, F.lag("__last").over(parts).alias("__before"))
     first_here = F.col("__n") == 1
-    return joined.select(
+    return _with_parts(local, earlier, by).select(
         *df.columns,
-        F.when(first_here, F.col("__before")).otherwise(F.col("__lag")).alias(name),
-        (first_here & F.col("__first_part")).alias("__first_in_group"),
+        F.when(first_here, F.col("__before.v")).otherwise(F.col("__lag")).alias(name),
+        (first_here & F.col("__before").isNull()).alias("__first_in_group"),
     )
 
 
 def running_max_within(df: DataFrame, by: list, order: list, value, name: str) -> DataFrame:
-    """Add `name` = greatest `value` among earlier rows of the same group in `order`; NULL when none.
-
-    `value` is a column expression; the same one-task bound and spread plan
-    as previous_within apply.
-    """
-    df = df.withColumn("__value", value)
-    if _largest_group(df, by) <= ONE_TASK_ROWS:
-        earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.max("__value").over(earlier)).drop("__value")
-    spread = _spread(df, by, order)
-    within = Window.partitionBy("__part", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    """Add `name` = greatest `value` (a column expression) among earlier rows of the same group in `order`; NULL when none."""
+    spread = _spread(df.withColumn("__value", value), by, order)
+    within = Window.partitionBy(PART, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = spread.withColumn("__local", F.max("__value").over(within))
-    tops = spread.groupBy("__part", *by).agg(F.max("__value").alias("__top"))
-    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = tops.select("__part", *by, F.max("__top").over(before).alias("__earlier"))
+    tops = spread.groupBy(PART, *by).agg(F.max("__value").alias("__top"))
+    before = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tops.select(PART, *by, F.max("__top").over(before).alias("__above"))
     return (
-        local.join(earlier, ["__part", *by])
-        .withColumn(name, F.greatest("__local", "__earlier"))
-        .drop("__part", "__local", "__earlier", "__value")
+        _with_parts(local, earlier, by)
+        .withColumn(name, F.greatest("__local", "__above"))
+        .drop(PART, "__local", "__above", "__value")
     )
 
 
 def running_max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add `name` = the greatest `value` among rows with a lower `order`; NULL for the first row.
-
-    `order` must be unique. Each range partition takes the maximum of its own
-    earlier rows and the maximum of every earlier partition, read from a
-    table of one row per partition.
-    """
-    part = "__part"
-    spread = df.repartitionByRange(order).withColumn(part, F.spark_partition_id())
-    checkpoint_dir(df.sparkSession)
-    spread = spread.checkpoint(eager=True)
-    within = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = spread.withColumn("__local", F.max(value).over(within))
-    tops = spread.groupBy(part).agg(F.max(value).alias("__top"))
-    before = tops.select(
-        part, F.max("__top").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier")
-    )
-    return (
-        local.join(F.broadcast(before), part)
-        .withColumn(name, F.greatest("__local", "__earlier"))
-        .drop(part, "__local", "__earlier")
-    )
+    """Add `name` = the greatest `value` among rows with a lower `order`, which must be unique; NULL for the first row."""
+    return running_max_within(df, [], [order], F.col(value), name)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsync.functions.columns import code_points
-from feedsync.operators.counts import refresh_tag_counts
+from feedsync.operators.counts import affected_tags, changed_tags, refresh_tag_counts
 from feedsync.operators.dictionary import encode_names, intern_names, lowest_ids, new_names
 from feedsync.operators.items import MAX_AUTHOR_NAME, MAX_NAME, MAX_SLUG, MAX_URL, broken_rules
 from feedsync.operators.merge import delete_feeds, insert_feeds, update_feeds, upsert_feeds
@@ -220,23 +220,47 @@ class ChangeRun:
 
     @cached_property
     def latest_upserts(self) -> DataFrame:
-        return incoming_rows(deciding_changes(self.valid, (UPSERT,)), self.interned)
+        return cut(deciding_changes(self.valid, (UPSERT,)))
 
-    def upserted(self) -> DataFrame:
-        return upsert_feeds(self.tables.feeds, self.latest_upserts)
-
-    def inserted(self) -> tuple[DataFrame, DataFrame]:
-        """(feeds with new keys added, incoming rows whose key already exists)."""
-        return insert_feeds(self.tables.feeds, self.latest_upserts)
-
-    def updated(self) -> tuple[DataFrame, DataFrame]:
-        """(feeds with stored keys replaced, the applied rows)."""
-        return update_feeds(self.tables.feeds, self.latest_upserts)
+    @cached_property
+    def latest_rows(self) -> DataFrame:
+        """Feed rows of the latest upsert of each key."""
+        return cut(incoming_rows(self.latest_upserts, self.interned))
 
-    def deleted(self) -> tuple[DataFrame, DataFrame]:
-        """(feeds without the keys of valid deletes, the removed rows)."""
-        keys = self.valid.where(F.col("op") == F.lit(DELETE)).select(*KEY)
-        return delete_feeds(self.tables.feeds, keys)
+    def upserted(self) -> DataFrame:
+        return upsert_feeds(self.tables.feeds, self.latest_rows)
+
+    def inserted(self) -> tuple[Tables, DataFrame]:
+        """(tables with the new keys added, incoming rows whose key already exists and which change nothing).
+
+        The tags of the added feeds are recounted, and their resources stamped.
+        """
+        feeds, clashes = insert_feeds(self.tables.feeds, self.latest_rows)
+        added = self.latest_rows.join(self.tables.feeds.select(*KEY), KEY, "left_anti")
+        tags = refresh_tag_counts(feeds, self.interned, added.select(F.explode("tags").alias("id")))
+        stamps = self.latest_upserts.join(added.select(*KEY), KEY, "left_semi")
+        return Tables(feeds, tags, raise_versions(self.tables.states, stamps, "change_ts")), clashes
+
+    def updated(self) -> Tables:
+        """Tables with stored keys replaced.
+
+        Old and new tags are recounted where a feed's tags changed; the
+        resource of every replaced feed is stamped, also if nothing changed.
+        """
+        feeds, applied = update_feeds(self.tables.feeds, self.latest_rows)
+        replaced = self.tables.feeds.join(applied.select(*KEY), KEY, "left_semi")
+        tags = refresh_tag_counts(feeds, self.interned, affected_tags(changed_tags(replaced, applied)))
+        stamps = self.latest_upserts.join(applied.select(*KEY), KEY, "left_semi")
+        return Tables(feeds, tags, raise_versions(self.tables.states, stamps, "change_ts"))
+
+    def deleted(self) -> Tables:
+        """Tables without the keys of valid deletes; the tags of removed feeds are recounted and their resources stamped."""
+        # The first delete of a key removes it; later ones find nothing.
+        deletes = self.valid.where(F.col("op") == F.lit(DELETE)).groupBy(*KEY).agg(F.min("change_ts").alias("change_ts"))
+        feeds, removed = delete_feeds(self.tables.feeds, deletes)
+        tags = refresh_tag_counts(feeds, self.tables.tags, removed.select(F.explode("tags").alias("id")))
+        stamps = deletes.join(removed.select(*KEY), KEY, "left_semi")
+        return Tables(feeds, tags, raise_versions(self.tables.states, stamps, "change_ts"))
 
 
 def apply_changes(changes: DataFrame, tables: Tables) -> ChangeRun:

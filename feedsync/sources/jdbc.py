@@ -2,13 +2,13 @@
 
 Reads are split into parallel range scans on a numeric column so that no
 single connection pulls a whole table; writes go to staging tables in
-batches and are published by the database in one statement, so readers
-never see half a publication.
+batches. Moving staged rows into the live tables is left to the database.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsync.schemas import FEED_COLUMNS
 from feedsync.sources.tables import Tables
@@ -37,20 +37,25 @@ def read_table(
     return spark.read.jdbc(url, table, properties=properties)
 
 
-def read_tables(spark: SparkSession, url: str, properties: dict, schema: str = "main", partitions: int = 64) -> Tables:
-    """The feeds, tag dictionary and versions tables of a database schema.
+def slug_buckets(partitions: int) -> list[str]:
+    """PostgreSQL conditions that deal feeds into `partitions` buckets by their slug, each row into one."""
+    return [f"abs(mod(hashtext(slug), {partitions})) = {p}" for p in range(partitions)]
 
-    Feeds are read as `partitions` parallel queries, each selecting one bucket
-    of a PostgreSQL `hashtext` of the key; the small tables in one query each.
+
+def read_tables(spark: SparkSession, url: str, properties: dict, resource: str, partitions: int = 64) -> Tables:
+    """The feeds, tag dictionary and versions of a database, whose feeds all belong to `resource`.
+
+    Feeds are read as `partitions` parallel queries, one per bucket of slugs;
+    the small tables in one query each.
     """
     feeds = spark.read.jdbc(
         url,
-        f"{schema}.feeds",
-        predicates=[f"mod(abs(hashtext(resource_name || '/' || slug)), {partitions}) = {p}" for p in range(partitions)],
+        "main.feeds",
+        predicates=slug_buckets(partitions),
         properties=properties,
-    )
-    tags = read_table(spark, url, f"{schema}.feed_tags", properties)
-    states = read_table(spark, url, f"{schema}.resource_states", properties)
+    ).withColumn("resource_name", F.lit(resource))
+    tags = read_table(spark, url, "main.feed_tags", properties)
+    states = read_table(spark, url, "sync_yaml_state.resource_states", properties)
     return Tables(feeds.select(*FEED_COLUMNS), tags.select("id", "name", "feed_counts"), states)
 
 

@@ -81,16 +81,3 @@ def test_quarantined_changes(spark, folder):
         for r in jobs.quarantined_changes(spark, folder).collect()
     }
     assert got == want
-
-
-def test_spread_paths_for_large_groups(spark, folder, monkeypatch):
-    """With a tiny one-task bound, the per-key and per-resource walks take their spread plans."""
-    from feedsync.operators import ranking
-
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 3)
-    _, _, states = brute.apply_changes(folder)
-    got = {r["resource_name"]: r["version_datetime"] for r in jobs.apply_changes_versions(spark, folder).collect()}
-    assert got == states
-    _, tags, _ = brute.apply_changes(folder)
-    got_tags = {r["id"]: (r["name"], r["feed_counts"]) for r in jobs.apply_changes_tag_counts(spark, folder).collect()}
-    assert got_tags == {i: (t["name"], t["feed_counts"]) for i, t in tags.items()}

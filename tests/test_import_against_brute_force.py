@@ -64,10 +64,7 @@ def test_unlisted_feeds(spark, folder, parsed):
     assert got == want
 
 
-def test_landing_order_import_spread(spark, folder, parsed, monkeypatch):
-    from feedsync.operators import ranking
-
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 3)
+def test_landing_order_decisions_and_dictionary(spark, folder, parsed):
     decisions, feeds, tags, states = brute.import_documents(folder, parsed, landing_order=True)
     run = import_in_landing_order(jobs.yaml_files(spark, folder), jobs.tables(spark, folder))
     got = {r["path"]: r["status"] for r in run.decisions.collect()}

@@ -1,9 +1,7 @@
-"""Exact numbering, global and within groups, against Python sorting; both the one-task and the spread paths."""
+"""Exact numbering, global and within groups, against Python sorting."""
 
 import random
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from feedsync.operators import ranking
@@ -18,20 +16,16 @@ def expected_within(rows):
             out[(g, item[2])] = i
     return out
 
-@pytest.mark.parametrize("one_task_rows", [10**9, 5])
-def test_number_within(spark, monkeypatch, one_task_rows):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+def test_number_within(spark):
     rng = random.Random(7)
-    # Made-up rows: a hot group "h" holding most rows, NULL and tied positions.
-    rows = [("h" if rng.random() < 0.7 else f"g{rng.randint(0, 5)}", rng.choice([None, 1, 2, 3]), f"s{i}") for i in range(300)]
+    # Made-up rows: a hot group "h" holding most rows, a NULL group, NULL and tied positions.
+    rows = [("h" if rng.random() < 0.7 else rng.choice([None, "a", "b", "c"]), rng.choice([None, 1, 2, 3]), f"s{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, a int, b string").repartition(7)
     keyed = df.withColumn("m", F.col("a").isNull())
     got = ranking.number_within(keyed, ["g"], ["m", "a", "b"], "r").collect()
     assert {(r["g"], r["b"]): r["r"] for r in got} == expected_within(rows)
 
-@pytest.mark.parametrize("one_task_rows", [10**9, 5])
-def test_number_rows(spark, monkeypatch, one_task_rows):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+def test_number_rows(spark):
     rows = [(i * 7919 % 1000, f"n{i}") for i in range(500)]
     df = spark.createDataFrame(rows, "k int, n string").repartition(5)
     got = {r["n"]: r["r"] for r in ranking.number_rows(df, [F.col("k"), F.col("n")], "r").collect()}
@@ -49,12 +43,10 @@ def test_running_max_before(spark):
 
 
 
-@pytest.mark.parametrize("one_task_rows", [10**9, 5])
-def test_previous_and_running_max_within(spark, monkeypatch, one_task_rows):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", one_task_rows)
+def test_previous_and_running_max_within(spark):
     rng = random.Random(3)
-    # Made-up rows: a hot group holding most rows, NULL values among them.
-    rows = [("h" if rng.random() < 0.7 else f"g{rng.randint(0, 4)}", i, rng.choice([None, 1, 5, 9, 2])) for i in range(300)]
+    # Made-up rows: a hot group holding most rows, a NULL group, NULL values among them.
+    rows = [("h" if rng.random() < 0.7 else rng.choice([None, "a", "b"]), i, rng.choice([None, 1, 5, 9, 2])) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t int, v int").repartition(6)
     prev = {r["t"]: (r["p"], r["__first_in_group"]) for r in ranking.previous_within(df, ["g"], ["t"], "v", "p").collect()}
     top = {r["t"]: r["m"] for r in ranking.running_max_within(df, ["g"], ["t"], F.col("v"), "m").collect()}

@@ -34,6 +34,8 @@ CASES = {
     "fraction_z": "version: 2024-03-01T10:00:00.123456Z\nfeeds:\n",
     "quoted_version": "version: '2024-03-01 10:00:00'\nfeeds: []\n",
     "month_00": "version: 2024-00-01 10:00:00\nfeeds: []\n",
+    "second_60": "version: 2024-03-01 10:00:60\nfeeds: []\n",
+    "offset_99": "version: 2024-03-01 10:00:00+99:99\nfeeds: []\n",
     "no_version": "feeds: []\n",
     "repeated_version": "version: 2024-03-01\nversion: 2024-03-02\nfeeds: []\n",
     "repeated_item_key": "version: 2024-03-01\nfeeds:\n  - slug: a\n    slug: b\n",
@@ -71,7 +73,7 @@ def test_versions_and_errors(spark):
     assert docs["fraction_z"]["version"] == dt.datetime(2024, 3, 1, 10, 0, 0, 123456)
     assert docs["fraction_z"]["feeds"] == []
     assert docs["quoted_version"]["version"] == dt.datetime(2024, 3, 1, 10, 0, 0)
-    for bad in ["month_00", "no_version", "repeated_version", "repeated_item_key", "broken", "not_a_list"]:
+    for bad in ["month_00", "second_60", "offset_99", "no_version", "repeated_version", "repeated_item_key", "broken", "not_a_list"]:
         assert docs[bad]["error"], bad
         assert docs[bad]["feeds"] is None, bad
     assert docs["month_00"]["version"] is None
