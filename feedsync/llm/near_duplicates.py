@@ -2,9 +2,9 @@
 
 A band is a few MinHash values of a document. Two collections of BANDS bands
 each give BANDS * BANDS table keys, one for every pair of a band from either,
-so a table costs no MinHash values of its own. Documents that meet in several
-tables form a candidate cluster. Within each cluster all full sets are
-compared, so that no link is lost to the choice of a representative.
+so a table costs no MinHash values of its own. Documents that share a table are
+in one candidate cluster. Within each cluster all full sets are compared, so
+that no link is lost to the choice of a representative.
 """
 
 from __future__ import annotations
@@ -24,10 +24,6 @@ from feedsync.session import cut
 BANDS = 12
 BAND_VALUES = 3
 
-# Tables in which a document must meet the first one there to join its cluster. Documents with a
-# similarity of 0.85 meet in about 50 of the 144; chance meetings seldom repeat.
-MIN_TABLES = 4
-
 # A cluster is compared in blocks of at most about this many documents and bytes of text.
 BLOCK_DOCUMENTS = 400
 BLOCK_TEXT = 8 << 20
@@ -101,9 +97,9 @@ def _clusters(signed: DataFrame) -> DataFrame:
               .select("key", F.xxhash64("a", "b").alias("table")))
     tables = cut(tables)
     first = tables.groupBy("table").agg(F.min("key").alias("first"), F.count("*").alias("rows")).where("rows > 1").select("table", "first")
-    met = (tables.join(first, "table").where("key <> first")
-           .groupBy("key", "first").agg(F.count("*").alias("tables")).where(F.col("tables") >= MIN_TABLES))
-    return connected_components(met.select(F.col("key").alias("a"), F.col("first").alias("b")))
+    # One shared table suffices: two like documents may meet a different third one in each of theirs.
+    met = tables.join(first, "table").where("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct()
+    return connected_components(met)
 
 
 def _links(members: DataFrame, size: int, percent: int) -> DataFrame:

@@ -99,6 +99,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_documents_that_share_tables_are_candidates_whatever_else_is_there(spark):
+    # Each of the 49 tables that the last two documents share also holds another document with a smaller key.
+    others = [(7 * a + b, [a], [100 + b]) for a in range(7) for b in range(7)]
+    alike = [(key, list(range(7)), list(range(100, 107))) for key in (49, 50)]
+    signed = spark.createDataFrame(others + alike, "key long, left array<long>, right array<long>")
+    root = {r["node"]: r["root"] for r in near_duplicates._clusters(signed).collect()}
+    assert root[49] == root[50]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (50, 40), (7, 7), (None, 3)], "a long, b long")
     assert {(r["node"], r["root"]) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 31)} | {(50, 40)}
