@@ -141,9 +141,13 @@ def train_language_model(labelled: DataFrame, language: str = "lang", key: str =
     return LanguageModel(families, family_weights, pairs)
 
 
+def _wordless(texts: pa.Array) -> np.ndarray:
+    return np.array([t is None or not any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+
+
 def _identify(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     language, score = model.predict(profiles(*utf8(texts)))
-    wordless = np.array([t is None or not any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+    wordless = _wordless(texts)
     language[wordless], score[wordless] = UNDETERMINED, 0
     return language, score
 
@@ -164,10 +168,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
                       f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows of `docs`, all columns as they are, whose text has a language: those that aren't `und`."""
+def keep_identified(docs: DataFrame, model: LanguageModel, language: str = "lang", text: str = "text") -> DataFrame:
+    """The rows of `docs` whose text has a letter, with a missing `language` filled by the predicted one.
+
+    A language that is given stays, as do all other columns. One that the model
+    cannot tell, as without any labelled row, stays missing.
+    """
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-        language, _ = _identify(batch.column(text), model)
-        return batch.filter(pa.array(language != UNDETERMINED))
+        batch = batch.filter(pa.array(~_wordless(batch.column(text))))
+        given = batch.column(language)
+        missing = np.flatnonzero(given.is_null().to_numpy(zero_copy_only=False))
+        if len(missing):
+            found, _ = _identify(batch.column(text).take(pa.array(missing)), model)
+            filled = np.array(given.to_pylist(), object)
+            filled[missing] = np.where(found == UNDETERMINED, None, found)
+            batch = batch.set_column(batch.schema.get_field_index(language), language, pa.array(filled, given.type))
+        return batch
 
     return map_blocks(docs, keep, docs.schema, text)

@@ -165,6 +165,19 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert language_id.identify_languages(test, language_id.train_language_model(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_missing_languages_are_filled_and_unlabelled_texts_kept(spark):
+    syllables = {"en": ["the", "ing", "wh"], "de": ["sch", "ung", "ß"]}
+    r = random.Random(4)
+    rows = [(i, " ".join("".join(r.choices(syllables[lang], k=3)) for _ in range(40)), None if i < 20 else lang)
+            for i in range(200) for lang in [("en", "de")[i % 2]]]
+    docs = spark.createDataFrame(rows + [(200, None, "en"), (201, "12 !", None)], "doc_id long, text string, lang string")
+    kept = {row["doc_id"]: row["lang"] for row in language_id.keep_identified(docs, language_id.train_language_model(docs)).collect()}
+    assert kept == {i: ("en", "de")[i % 2] for i in range(200)}
+    unlabelled = docs.selectExpr("doc_id", "text", "string(null) as lang")
+    kept = language_id.keep_identified(unlabelled, language_id.train_language_model(unlabelled)).collect()
+    assert {(row["doc_id"], row["lang"]) for row in kept} == {(i, None) for i in range(200)}
+
+
 def test_base_scores_and_totals_of_the_language_model(spark, vocabulary):
     import math
     from collections import Counter
