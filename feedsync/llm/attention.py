@@ -22,6 +22,8 @@ class AttentionModel:
         shape = {"token": (tokens, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
                  "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "class": (WIDTH, classes), "bias": (classes,)}
         self.weights = {name: (random.normal(0, 0 if name == "bias" else WIDTH ** -0.5, size)).astype(np.float32) for name, size in shape.items()}
+        # Sums of squared gradients: what has been learned from much moves less in `refine`.
+        self.squares = {name: np.zeros_like(value) for name, value in self.weights.items()}
 
     def forward(self, tokens: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """All layers for windows of token ids; `z` holds the scores of the classes at the scored places."""
@@ -54,28 +56,35 @@ class AttentionModel:
         picked = z.ravel().take(np.arange(len(z)) * z.shape[1] + classes[scored])
         return picked - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
-    def gradients(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean loss over the scored places for every weight."""
+    def gradients(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The distinct tokens, and the gradient of the mean loss over the scored places for their rows and every other weight."""
         w, f = self.weights, self.forward(tokens, scored)
-        dz = np.exp(f["z"])
-        dz /= dz.sum(axis=1, keepdims=True)
-        dz[np.arange(len(dz)), classes[scored]] -= 1
-        dz /= max(len(dz), 1)
         fold = lambda array: array.reshape(-1, WIDTH)
+        at = np.flatnonzero(scored)
+        dz = np.exp(f["z"], out=f["z"])
+        dz *= (1 / (max(len(dz), 1) * (dz @ np.ones(dz.shape[1], np.float32))))[:, None]
+        dz.reshape(-1)[np.arange(len(dz)) * dz.shape[1] + classes.ravel().take(at)] -= 1 / max(len(dz), 1)
         dh = np.zeros_like(f["h"])
-        dh[scored] = dz @ w["class"].T
-        dmixed = dh @ w["out"].T
-        da = dmixed @ f["v"].transpose(0, 2, 1)
-        ds = f["a"] * (da - (da * f["a"]).sum(axis=2, keepdims=True))
+        fold(dh)[at] = dz @ w["class"].T
+        dmixed = (fold(dh) @ w["out"].T).reshape(dh.shape)
+        ds = dmixed @ f["v"].transpose(0, 2, 1)
+        # Each row of `a` sums up to 1, so the mean of `ds` under it is the product of the mixed values.
+        ds -= np.einsum("bij,bij->bi", dmixed, f["mixed"])[..., None]
+        ds *= f["a"]
         dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ dmixed
         scale = WIDTH ** -0.5
-        dx = dh + dq @ (w["query"] * scale).T + dk @ w["key"].T + dv @ w["value"].T
-        dtoken = np.zeros_like(w["token"])
-        np.add.at(dtoken, tokens.ravel(), fold(dx))
+        dx = fold(dh) + fold(dq) @ (w["query"] * scale).T
+        dx += fold(dk) @ w["key"].T
+        dx += fold(dv) @ w["value"].T
+        order = np.argsort(tokens, axis=None)
+        ordered = tokens.ravel()[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         x = fold(f["x"])
-        return {"token": dtoken, "place": np.pad(dx.sum(axis=0), ((0, WINDOW - dx.shape[1]), (0, 0))),
-                "query": x.T @ fold(dq) * scale, "key": x.T @ fold(dk), "value": x.T @ fold(dv),
-                "out": fold(f["mixed"]).T @ fold(dh), "class": f["h"][scored].T @ dz, "bias": dz.sum(axis=0)}
+        places = dx.reshape(dh.shape).sum(axis=0)
+        return ordered[starts], {
+            "token": np.add.reduceat(dx[order], starts), "place": np.pad(places, ((0, WINDOW - len(places)), (0, 0))),
+            "query": x.T @ fold(dq) * scale, "key": x.T @ fold(dk), "value": x.T @ fold(dv),
+            "out": fold(f["mixed"]).T @ fold(dh), "class": fold(f["h"]).take(at, axis=0).T @ dz, "bias": dz.sum(axis=0)}
 
     def train(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray, steps: int = 1000, batch: int = 256, rate: float = 0.03) -> None:
         """Adam over random batches of windows, with a falling rate."""
@@ -84,12 +93,37 @@ class AttentionModel:
         second = {name: np.zeros_like(value) for name, value in self.weights.items()}
         for step in range(1, steps + 1):
             rows = random.integers(0, len(tokens), batch)
-            gradient = self.gradients(tokens[rows], classes[rows], scored[rows])
+            used, gradient = self.gradients(tokens[rows], classes[rows], scored[rows])
+            moved = np.zeros_like(self.weights["token"])
+            moved[used] = gradient["token"]
+            gradient["token"] = moved
             now = rate * (1 - (step - 1) / steps)
             for name, g in gradient.items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
                 self.weights[name] -= now * (first[name] / (1 - 0.9 ** step)) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)
+        self.squares = {name: value * steps for name, value in second.items()}
+
+    def refine(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray, batch: int = 256, rate: float = 0.03) -> None:
+        """Learn from each window once more or for the first time, in a random order; only the tokens in a batch move."""
+        order = np.random.default_rng(13).permutation(len(tokens))
+        for rows in np.array_split(order, -(-len(tokens) // batch)):
+            used, gradient = self.gradients(tokens[rows], classes[rows], scored[rows])
+            for name, g in gradient.items():
+                at = used if name == "token" else slice(None)
+                self.squares[name][at] += g ** 2
+                self.weights[name][at] -= rate * g / (np.sqrt(self.squares[name][at]) + 1e-8)
+
+    def rows(self) -> np.ndarray:
+        """All weights as rows of WIDTH numbers, those of the tokens first."""
+        return np.concatenate([value.reshape(-1, WIDTH) for value in self.weights.values()])
+
+    def replace_rows(self, rows: np.ndarray) -> None:
+        """Take over weights in the order of `rows()`."""
+        start = 0
+        for name, value in self.weights.items():
+            self.weights[name] = rows[start:start + value.size // WIDTH].reshape(value.shape).astype(np.float32)
+            start += value.size // WIDTH
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ whole training corpus give the subword within its class.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,19 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsync.llm.attention import WINDOW, AttentionModel, windows
+from feedsync.llm.attention import WIDTH, WINDOW, AttentionModel, windows
 from feedsync.llm.sampling import thin
 from feedsync.llm.subwords import SubwordCoder
-from feedsync.llm.text import LOWER, SubstringHashes, map_blocks, per_text, utf8, words
+from feedsync.llm.text import LOWER, SubstringHashes, map_blocks, map_parts, per_text, utf8, words
 from feedsync.llm.vocabulary import SPACE_MARK, Vocabulary
 from feedsync.session import cut
 
-# Texts that the attention weights are fitted to, about, at most, and context windows from each.
+# Texts that the attention weights start from, about, at most, and context windows from each. All texts refine them.
 TRAINING_TEXTS = 3000
 TEXT_WINDOWS = 64
 
-# Classes of subwords that are told apart by context.
+# Classes of subwords that are told apart by context, and the frequent subwords whose nearness decides.
 CLASSES = 192
+NEIGHBOURS = 128
 
 # The most frequent words, whose counts every task holds. Counts of all other words are joined.
 FREQUENT_WORDS = 100_000
@@ -66,6 +68,13 @@ class _WordCoder:
         return hashes, inverse, first, np.insert(flat, borders[1:], self.coder.end_id), borders + np.arange(len(borders))
 
 
+def _before(ids: np.ndarray, first: np.ndarray, start_id: int) -> np.ndarray:
+    """The subword before each one; a text begins after `start_id`."""
+    before = np.concatenate([[start_id], ids[:-1]]).astype(np.int64)
+    before[first[:-1]] = start_id
+    return before
+
+
 @dataclass
 class LanguageModel:
     """`classes` and `within` give each subword's class and its log-probability there."""
@@ -78,8 +87,7 @@ class LanguageModel:
 
     def score(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log10 probability of each text, given flat ids and the bounds of the texts."""
-        before = np.concatenate([[self.start_id], ids[:-1]]).astype(np.int64)
-        before[first[:-1]] = self.start_id
+        before = _before(ids, first, self.start_id)
         place, scored = windows(first)
         result = self.within[ids].astype(np.float64)
         classes = self.classes[ids]
@@ -118,20 +126,39 @@ def _subword_counts(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return total
 
 
-def _context_classes(ids: np.ndarray, following: np.ndarray, uses: np.ndarray) -> np.ndarray:
-    """Group subwords by the company they keep, with k-means over shares of frequent neighbours on either side."""
-    top = np.argsort(-np.bincount(ids, minlength=len(uses)), kind="stable")[:128]
+def _count_company(docs: DataFrame, uses: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each subword stands before and after each of the most frequent ones, in all texts."""
+    coder = _WordCoder(vocabulary)
+    top = np.argsort(-uses, kind="stable")[:NEIGHBOURS]
     column = np.full(len(uses), -1)
     column[top] = np.arange(len(top))
-    company = np.zeros((len(uses), 256), np.float32)
-    for one, other, side in ((ids, following, 0), (following, ids, 128)):
-        known = column[other] >= 0
-        np.add.at(company, (one[known], column[other[known]] + side), 1)
+    width = 2 * NEIGHBOURS
+
+    def count(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        company = np.zeros(len(column) * width, np.int32)
+        for batch in found:
+            *_, ids, first = coder.sequences(*utf8(batch.column("text")))
+            before = _before(ids, first, vocabulary.end_id)
+            for one, other, side in ((before, ids, 0), (ids, before, NEIGHBOURS)):
+                near = column[other]
+                known = near >= 0
+                np.add.at(company, one[known] * width + near[known] + side, 1)
+        cells = np.flatnonzero(company)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(company[cells], pa.int64())], ["cell", "uses"])
+
+    rows = map_parts(docs.select("text"), count, "cell int, uses long").groupBy("cell").agg(F.sum("uses").alias("uses")).toPandas()
+    company = np.zeros(len(uses) * width, np.float32)
+    company[rows.cell.to_numpy(int)] = rows.uses.to_numpy()
+    return company.reshape(-1, width)
+
+
+def _context_classes(company: np.ndarray) -> np.ndarray:
+    """Group subwords by the company they keep, with k-means over shares of frequent neighbours on either side."""
     seen = np.flatnonzero(company.sum(axis=1) >= 8)
     weight = company[seen].sum(axis=1)
     points = np.sqrt(company[seen] / weight[:, None])
     # The last class takes subwords too rare to place; the others start from the most frequent ones.
-    classes = np.full(len(uses), CLASSES - 1)
+    classes = np.full(len(company), CLASSES - 1)
     if len(seen) < CLASSES:
         classes[seen] = np.arange(len(seen))
         return classes
@@ -146,15 +173,47 @@ def _context_classes(ids: np.ndarray, following: np.ndarray, uses: np.ndarray) -
     return classes
 
 
+def _refine_everywhere(docs: DataFrame, model: LanguageModel) -> None:
+    """Every partition goes on learning from all its texts; the model takes the mean of their weights.
+
+    A weight counts as often as the partition used it, so that a subword found
+    in few partitions keeps what they learned about it.
+    """
+    coder = _WordCoder(model.vocabulary)
+    values = [f"v{number}" for number in range(WIDTH)]
+
+    def learn(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attention, tokens = model.attention, len(model.classes)
+        uses = np.zeros(len(attention.rows()))
+        for batch in found:
+            *_, ids, first = coder.sequences(*utf8(batch.column("text")))
+            place, scored = windows(first)
+            before = _before(ids, first, model.start_id)[place]
+            attention.refine(before, model.classes[ids[place]], scored)
+            uses[:tokens] += np.bincount(before.ravel(), minlength=tokens)
+            uses[tokens:] += scored.sum()
+        used = np.flatnonzero(uses)
+        weighted = attention.rows()[used] * uses[used, None]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(uses[used]), *map(pa.array, weighted.T.copy())], ["row", "uses", *values])
+
+    sums = (map_parts(docs.select("text"), learn, "row int, uses double, " + ", ".join(f"{name} double" for name in values))
+            .groupBy("row").agg(*(F.sum(name).alias(name) for name in ["uses", *values])).toPandas())
+    rows = model.attention.rows()
+    rows[sums.row.to_numpy(int)] = sums[values].to_numpy() / sums[["uses"]].to_numpy()
+    model.attention.replace_rows(rows)
+
+
 def train_model(docs: DataFrame, counts: DataFrame, texts: int, vocabulary: Vocabulary) -> LanguageModel:
-    """Fit a model to training texts (key, text), given their word counts and number."""
+    """Fit a model to training texts (key, text), given their word counts and number.
+
+    Classes and weights learn from all texts; a sample only gives the weights a common start.
+    """
     coder = _WordCoder(vocabulary)
     start_id = vocabulary.end_id
 
     def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
         *_, ids, first = coder.sequences(*utf8(batch.column("text")))
-        before = np.concatenate([[start_id], ids[:-1]])
-        before[first[:-1]] = start_id
+        before = _before(ids, first, start_id)
         place, scored = windows(first)
         text = np.searchsorted(first, place[:, 0], side="right") - 1
         rank = np.arange(len(text)) - np.searchsorted(text, text)
@@ -170,13 +229,14 @@ def train_model(docs: DataFrame, counts: DataFrame, texts: int, vocabulary: Voca
     width = WINDOW
     before, following = (np.frombuffer(b"".join(rows[name]), np.int32).reshape(-1, width).astype(np.int64) for name in ("before", "next"))
     scored = following >= 0
-    classes = _context_classes(before[scored], following[scored], uses)
+    classes = _context_classes(_count_company(docs, uses, vocabulary))
     smoothed = uses + 0.5
     within = np.log(smoothed / np.bincount(classes, smoothed, CLASSES)[classes]).astype(np.float32)
-    attention = AttentionModel(len(uses), CLASSES)
+    model = LanguageModel(vocabulary, AttentionModel(len(uses), CLASSES), classes, within, start_id)
     if len(before):
-        attention.train(before, classes[np.maximum(following, 0)], scored)
-    return LanguageModel(vocabulary, attention, classes, within, start_id)
+        model.attention.train(before, classes[np.maximum(following, 0)], scored)
+    _refine_everywhere(docs, model)
+    return model
 
 
 def score_texts(docs: DataFrame, training: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -43,12 +43,17 @@ def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
 
     `df` must hold just the columns the function reads, `text` among them.
     """
+    return map_parts(df, lambda found: map(function, found), schema, text)
+
+
+def map_parts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType,
+              text: str = "text") -> DataFrame:
+    """As `map_blocks`, for a function that takes all blocks of a partition one after the other."""
     ship_package(df.sparkSession)
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
-            yield function(block)
+        yield from function(blocks(batches, text))
 
     return df.mapInArrow(run, schema)
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -194,6 +195,17 @@ def test_base_scores_and_totals_of_the_language_model(spark, vocabulary):
         assert row["score"] < 0
 
 
+def test_the_language_model_learns_from_every_text(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(language_model, "TRAINING_TEXTS", 2)
+    texts = [" ".join(words(s, 80)) for s in range(60)]
+    docs = documents(spark, texts).selectExpr("doc_id as key", "text")
+    model = language_model.train_model(docs, language_model.count_words(docs, vocabulary), len(texts), vocabulary)
+    ids, _ = language_model._WordCoder(vocabulary).encode(" ".join(texts).split())
+    used = np.unique(ids)
+    untrained = language_model.AttentionModel(len(vocabulary.pieces), language_model.CLASSES).weights["token"]
+    assert (model.attention.weights["token"][used] != untrained[used]).any(axis=1).all()
+
+
 def test_url_verdicts(spark):
     link = '<a href="http://bad.net/x">'
     rows = [(1, "http://A.Good.org/x?y", ""), (2, "http://bad.net/en/1", ""), (3, "https://friend.com", link), (4, None, None), (5, "no url", ""), (6, "http://good.org/no/1#a", "")]
