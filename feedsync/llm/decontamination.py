@@ -33,6 +33,11 @@ def fold_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def fold_word(word: Column) -> Column:
+    """As `fold_case`, by a faster way for words of ASCII characters only."""
+    return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(fold_case(word))
+
+
 def phrases(items: DataFrame, length: int = 10, key: str = "item_id", text: str = "text") -> DataFrame:
     """`item` and `phrase` for every run of `length` words of the items, once each.
 
@@ -51,8 +56,8 @@ def _sized(terms: DataFrame) -> DataFrame:
 
 def _rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """`phrase`, `length` and its two rarest terms as `probes`; phrases with a term that no text has are left out."""
-    terms = cut(wanted.select("phrase", F.posexplode(F.split(F.lower("phrase"), " ")).alias("place", "term")))
-    uses = (docs.select(F.explode(split_words(F.lower("text"))).alias("term"))
+    terms = cut(wanted.select("phrase", F.posexplode(F.split("phrase", " ")).alias("place", "term")))
+    uses = (docs.select(F.explode(split_words(F.col("text"))).alias("word")).select(fold_word(F.col("word")).alias("term"))
             .join(_sized(terms.select("term").distinct()), "term", "left_semi")
             .groupBy("term").agg(F.count("*").alias("uses")))
     return (terms.join(uses, "term", "left").groupBy("phrase")
@@ -64,11 +69,11 @@ def _rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def build_index(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
     """Postings of the terms: `term`, `key`, `position`, and up to `reach` words on either side in `around`.
 
-    `docs` has the columns key and text, `terms` the column term, in lower case.
+    `docs` has the columns key and text, `terms` the column term, with A-Z as a-z.
     """
     tokens = docs.select("key", split_words(F.col("text")).alias("words")).select("key", "words", F.posexplode("words").alias("position", "word"))
     first = F.greatest(F.col("position") - reach, F.lit(0))
-    return (tokens.withColumn("term", F.lower("word")).join(_sized(terms), "term")
+    return (tokens.withColumn("term", fold_word(F.col("word"))).join(_sized(terms), "term")
             .select("term", "key", "position", F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around")))
 
 
@@ -104,11 +109,11 @@ def find_near(docs: DataFrame, wanted: DataFrame, span: int = 20, key: str = "do
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     probes = cut(_rarest_terms(docs, wanted.select("phrase").distinct()))
-    other = F.lower(F.coalesce(F.get("probes", F.lit(1)), F.get("probes", F.lit(0)))["term"])
+    other = F.coalesce(F.get("probes", F.lit(1)), F.get("probes", F.lit(0)))["term"]
     probes = cut(probes.select("phrase", F.col("probes")[0]["term"].alias("term"), other.alias("other")))
     index = build_index(docs, probes.select("term").distinct(), span)
     return (index.join(_sized(probes), "term")
-            .where(F.array_contains(F.split(F.lower(F.array_join("around", " ")), " "), F.col("other")))
+            .where(F.array_contains(F.split(fold_case(F.array_join("around", " ")), " "), F.col("other")))
             .select(F.col("key").alias(key), "phrase", "position"))
 
 

@@ -145,7 +145,8 @@ def ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, n
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     value = np.zeros(count, np.uint64)
     for k in range(n):
-        value = mix(value + hashes[k:k + count]) if k else hashes[:count].copy()
+        # Each word is mixed in before the next is added, so that their order counts.
+        value = mix(value + hashes[k:k + count])
     document = np.repeat(np.arange(len(first) - 1), np.diff(first))
     whole = np.flatnonzero(document[:count] == document[n - 1:])
     return value[whole], whole

@@ -40,6 +40,10 @@ ODD = [None, "", "  \n\t ", "a", "É!", "the the the", "x" * 30000, " ".join(wor
        " ".join(words(2, 60)) + "\n" + " ".join(words(2, 60))]
 
 
+# Runs of the same words in another order.
+SWAPPED = ["the estion the x estion the the", "a b c b a c", "b a c a b c a b c", "x y z y x z x y z y x z"]
+
+
 def test_subword_ids_and_texts_equal_the_library(spark, vocabulary, model_path):
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
     texts = ODD + ["  a  b ", "\x00a", "▁a ▁", "😀 a\n\n", "abab" * 50, " " * 40, "</s><0x41>"]
@@ -74,8 +78,19 @@ def test_repetition_counts(spark):
     assert rows[9]["dup_10gram_share"] == 1.0 and rows[7]["dup_10gram_share"] == 0.0
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    texts = list(ODD)
+def test_repeated_words_equal_brute_force(spark):
+    r = random.Random(11)
+    texts = SWAPPED + [" ".join(r.choices(["ab", "ba", "a"], k=r.randint(1, 40))) for _ in range(60)]
+    for row in repetition.repetition_coverage(documents(spark, texts)).collect():
+        found = texts[row["doc_id"]].split()
+        runs = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+        inside = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+        assert row["n_repeat_words"] == len(inside)
+
+
+@pytest.mark.parametrize("size, percent", [(5, 80), (3, 85)])
+def test_near_duplicates_equal_brute_force(spark, size, percent):
+    texts = list(ODD) + SWAPPED
     for group in range(6):
         original = words(100 + group, 120)
         for copy in range(6):
@@ -86,15 +101,15 @@ def test_near_duplicates_equal_brute_force(spark):
     shingles = []
     for text in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-        shingles.append({tuple(found[i:i + 5]) for i in range(max(len(found) - 4, 1))} if found else set())
+        shingles.append({tuple(found[i:i + size]) for i in range(max(len(found) - size + 1, 1))} if found else set())
     root = list(range(len(texts)))
     for _ in texts:
         for a in range(len(texts)):
             for b in range(a):
                 common = len(shingles[a] & shingles[b])
-                if common and 100 * common >= 80 * len(shingles[a] | shingles[b]):
+                if common and 100 * common >= percent * len(shingles[a] | shingles[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    rows = near_duplicates.near_duplicates(documents(spark, texts), size=size, percent=percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows} == \
         {i: (len(shingles[i]), root[i], root[i] == i) for i in range(len(texts))}
     assert near_duplicates.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
@@ -144,6 +159,13 @@ def test_contamination_equals_brute_force(spark):
     assert rows[0]["n_words"] == 0 and rows[5]["n_words"] == 3
 
 
+def test_phrases_with_letters_whose_case_depends_on_their_place(spark):
+    items = spark.createDataFrame([(1, "ΟΔΟΣ.ΒΗΤΑ İx"), (2, "οδος βητα")], "item_id long, text string")
+    texts = ["α ΟΔΟΣ ΒΗΤΑ İX", "οδοσ ΒΗΤΑ", "Οδος βητα", "a οδος,βητα"]
+    found = {r["doc_id"]: r["items"] for r in decontamination.contamination(documents(spark, texts), items).collect()}
+    assert found == {0: ["1"], 1: [], 2: [], 3: ["2"]}
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     sets = {"en": ["the", "ing", "wh", "th", "ed", "ou"], "de": ["sch", "ung", "ei", "ß", "tz", "ü"], "fr": ["eau", "ç", "é", "ou", "le", "qu"], "es": ["ñ", "ll", "ó", "que", "os", "ar"]}
     rows, r = [], random.Random(3)
