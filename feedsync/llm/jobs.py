@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.llm import decontamination, language_id, language_model, near_duplicates, repeated_text, repetition, subwords, token_counts, toxicity, url_filter
+from feedsync.llm import decontamination, language_id, language_model, manifest, near_duplicates, repeated_text, repetition, secrets, subwords, token_counts, toxicity, url_filter, whitening
 from feedsync.llm.sampling import fold
 from feedsync.llm.vocabulary import Vocabulary, read_vocabulary
 from feedsync.session import configure
@@ -96,3 +96,33 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scored = language_model.score_texts(docs, docs.where(fold("doc_id", 7) != 2), default_vocabulary())
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaf, roots and proof of each document in a Merkle manifest, and whether it verifies after half of them lost their line breaks."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, folder, "documents")
+    altered = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    checked = manifest.digest(*[F.col(name) for name in fields[:-1]], altered)
+    found = manifest.build_manifest(docs, fields, extra={"checked": checked})
+    folded = found.withColumn("folded_root", manifest.fold_proof(F.col("checked"), F.col("proof")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")).cast("binary"), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, by fixed patterns and by formats learned from what these find."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, name))).cast("long").alias(f"n_{name}") for name in secrets.KINDS]
+    base = F.filter("spans", lambda span: span["kind"] != secrets.LEARNED)
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of each embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=32)
