@@ -59,3 +59,19 @@ def test_previous_and_running_max_within(spark):
             best[g] = v if best.get(g) is None else max(best[g], v)
         else:
             best.setdefault(g, None)
+
+
+def test_scan_within(spark):
+    rng = random.Random(5)
+    # Made-up rows: a hot group, a NULL group, NULL values.
+    rows = [("h" if rng.random() < 0.7 else rng.choice([None, "a", "b"]), i, rng.choice([None, 1, 5, 9, 2])) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, t int, v int").repartition(6)
+    found = ranking.scan_within(df, ["g"], ["t"], {"before": F.col("v")}, {"after": F.struct("v")}, {"most": F.col("v")}, {"ones": F.col("v") == 1})
+    for row in found.collect():
+        group = [(t, v) for g, t, v in rows if g == row["g"]]
+        earlier = [v for t, v in group if t < row["t"]]
+        later = [v for t, v in group if t > row["t"]]
+        assert row["before"] == (earlier[-1] if earlier else None)
+        assert row["after"] == ((later[0],) if later else None)
+        assert row["most"] == max((v for v in earlier if v is not None), default=None)
+        assert row["ones"] == earlier.count(1)
