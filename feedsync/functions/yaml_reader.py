@@ -27,12 +27,9 @@ class DocumentError(ValueError):
     """A readable file whose shape does not fit a document."""
 
 
-def _text(node, where):
-    if not isinstance(node, yaml.ScalarNode):
-        raise DocumentError(f"{where} is not a scalar")
-    if _is_null(node):
-        return None
-    return node.value
+def _text(node):
+    """A scalar's text; NULL for a null and for a list or mapping where a text belongs."""
+    return node.value if isinstance(node, yaml.ScalarNode) and not _is_null(node) else None
 
 
 def _is_null(node):
@@ -66,28 +63,20 @@ def _mapping(node):
 
 
 def _item(node, index):
-    where = f"feeds[{index}]"
     if not isinstance(node, yaml.MappingNode):
-        raise DocumentError(f"{where} is not a mapping")
+        raise DocumentError(f"feeds[{index}] is not a mapping")
     fields = _mapping(node)
-    item = {f: _text(fields[f], f"{where}.{f}") if f in fields else None for f in ITEM_TEXT_FIELDS}
+    item = {f: _text(fields.get(f)) for f in ITEM_TEXT_FIELDS}
     author = fields.get("author")
-    if author is None or _is_null(author):
-        item["author"] = None
-    elif isinstance(author, yaml.MappingNode):
-        parts = _mapping(author)
-        item["author"] = {
-            f: _text(parts[f], f"{where}.author.{f}") if f in parts else None for f in AUTHOR_FIELDS
-        }
-    else:
-        raise DocumentError(f"{where}.author is not a mapping")
+    # An author given as a plain name has none of the fields.
+    parts = _mapping(author) if isinstance(author, yaml.MappingNode) else None
+    item["author"] = None if parts is None else {f: _text(parts.get(f)) for f in AUTHOR_FIELDS}
     tags = fields.get("tags")
-    if tags is None or _is_null(tags):
-        item["tags"] = None
-    elif isinstance(tags, yaml.SequenceNode):
-        item["tags"] = [_text(t, f"{where}.tags[{i}]") for i, t in enumerate(tags.value)]
+    if isinstance(tags, yaml.SequenceNode):
+        item["tags"] = [_text(tag) for tag in tags.value]
     else:
-        raise DocumentError(f"{where}.tags is not a list")
+        # A single tag needs no list.
+        item["tags"] = None if tags is None or _is_null(tags) else [_text(tags)]
     return item
 
 
@@ -103,7 +92,7 @@ def read_document(content: str) -> dict:
     version_nodes = [v for k, v in root.value if isinstance(k, yaml.ScalarNode) and k.value == "version"]
     version_text = None
     if len(version_nodes) == 1 and isinstance(version_nodes[0], yaml.ScalarNode):
-        version_text = _text(version_nodes[0], "version")
+        version_text = _text(version_nodes[0])
     try:
         _check_keys(root, set())
         if not version_nodes:

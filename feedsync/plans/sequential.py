@@ -53,8 +53,7 @@ class LandingOrderImport:
 
     @cached_property
     def documents(self) -> DataFrame:
-        docs = read_documents(self.files).join(self.files.select("path", "modified_at"), "path")
-        return cut(docs)
+        return cut(read_documents(self.files, keep=("modified_at",)))
 
     @cached_property
     def violations(self) -> DataFrame:

@@ -13,45 +13,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedsync.functions.columns import parse_version
 from feedsync.functions.yaml_reader import read_document
 from feedsync.schemas import PARSED_SCHEMA, YAML_FILE_SCHEMA
 
-_PARSE_OUT = StructType([StructField("path", StringType())] + PARSED_SCHEMA.fields)
-_PARSE_ARROW = to_arrow_schema(_PARSE_OUT)
+_PARSED_ARROW = to_arrow_schema(PARSED_SCHEMA)
 
-# The resource of a file is the value of the `resource_name=` folder in its path.
+# The resource of a file is the value of the `resource_name=` folder in its path, or else the file's name without its ending.
 RESOURCE_IN_PATH = r"resource_name=([^/]+)/"
+FILE_STEM = r"([^/]+?)(\.[^./]*)?$"
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        rows = []
-        for path, content in zip(paths, batch.column("content").to_pylist()):
-            row = read_document(content if content is not None else "")
-            row["path"] = path
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=_PARSE_ARROW)
+def _parser(schema: pa.Schema, keep: tuple):
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [read_document(content if content is not None else "") for content in batch.column("content").to_pylist()]
+            parsed = pa.RecordBatch.from_pylist(rows, schema=_PARSED_ARROW)
+            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in keep], *parsed.columns], schema=schema)
+
+    return parse
 
 
 def resource_of(path):
-    """Resource name taken from a file path; NULL without a `resource_name=` folder."""
+    """Resource name taken from a file path."""
     name = F.regexp_extract(path, RESOURCE_IN_PATH, 1)
-    return F.when(name != "", name)
+    return F.when(name != "", name).otherwise(F.regexp_extract(path, FILE_STEM, 1))
 
 
-def read_documents(files: DataFrame) -> DataFrame:
-    """One document row per file: resource_name, path, version, feeds, error.
+def read_documents(files: DataFrame, keep: tuple = ()) -> DataFrame:
+    """One document row per file: resource_name, path, version, feeds, error, and the columns of `files` named in `keep`.
 
     `error` is set for unreadable YAML, a non-mapping document, a repeated key
     at any level, a missing or invalid version, or feeds that is not a list of
     mappings; `feeds` is NULL exactly then, and `version` is NULL when it
     cannot be read.
     """
-    parsed = files.select("path", "content").mapInArrow(_parse_batches, _PARSE_OUT)
+    kept = files.select("path", *keep)
+    output = StructType(kept.schema.fields + PARSED_SCHEMA.fields)
+    parse = _parser(to_arrow_schema(output), ("path", *keep))
+    parsed = files.select("path", *keep, "content").mapInArrow(parse, output)
     version = parse_version(F.col("version_text"))
     bad_version = F.col("version_text").isNotNull() & version.isNull()
     error = F.coalesce(F.col("error"), F.when(bad_version, F.lit("invalid version")))
@@ -61,6 +63,7 @@ def read_documents(files: DataFrame) -> DataFrame:
         version.alias("version"),
         F.when(error.isNull(), F.col("feeds")).alias("feeds"),
         error.alias("error"),
+        *keep,
     )
 
 

@@ -3,7 +3,9 @@
 import datetime as dt
 
 from feedsync.sources.documents import read_documents, read_yaml_folder
+from feedsync.plans.imports import run_import
 from feedsync.schemas import YAML_FILE_SCHEMA
+from feedsync.sources.tables import empty_tables, read_store
 
 # Made-up documents for the test, one per case.
 GOOD = """version: 2024-03-01 10:00:00+02:00
@@ -80,6 +82,29 @@ def test_versions_and_errors(spark):
     assert docs["null_tag"]["error"] is None and docs["null_tag"]["feeds"][0]["tags"] == ["x", None]
 
 
+def test_short_forms_and_misplaced_lists(spark):
+    text = "version: 2024-03-01\nfeeds:\n  - {slug: a, name: n, tags: foo, author: bob}\n  - {slug: [x], name: {y: z}, tags: [[u], v], author: {name: [w]}}\n"
+    doc = rows(spark, {"short": text})["short"]
+    first, second = doc["feeds"]
+    assert doc["error"] is None
+    assert first["tags"] == ["foo"] and first["author"] is None
+    assert second["slug"] is None and second["name"] is None and second["tags"] == [None, "v"] and second["author"]["name"] is None
+
+
+def test_a_plain_file_imported_twice_changes_nothing(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "feeds.yaml").write_text(GOOD, encoding="utf-8")
+    files = read_yaml_folder(spark, str(tmp_path / "inbox"))
+    store = str(tmp_path / "store")
+    run_import(files, empty_tables(spark), store)
+    once = read_store(spark, store)
+    run_import(files, once, store)
+    twice = read_store(spark, store)
+    assert {row["resource_name"] for row in twice.feeds.collect()} == {"feeds"}
+    for before, after in ((once.feeds, twice.feeds), (once.tags, twice.tags), (once.states, twice.states)):
+        assert sorted(map(repr, before.collect())) == sorted(map(repr, after.collect()))
+
+
 def test_folder_source(spark, tmp_path):
     for name, text in [("one", GOOD), ("two", CASES["date_only"])]:
         folder = tmp_path / f"resource_name={name}"
