@@ -17,10 +17,10 @@ from feedsync.operators import counts, dictionary, items, versions
 from feedsync.plans import changes as change_plan
 from feedsync.plans import exports
 from feedsync.plans import imports as import_steps
-from feedsync.plans import repair
+from feedsync.plans import history, publish, repair, replay
 from feedsync.plans import tag_deletes as tag_delete_plan
 from feedsync.schemas import CHANGE_SCHEMA, FEED_COLUMNS, KEY, TAG_DELETE_SCHEMA
-from feedsync.session import configure
+from feedsync.session import configure, cut
 from feedsync.sources.documents import read_documents as parse_documents
 from feedsync.sources.documents import read_yaml_table
 from feedsync.sources.tables import Tables, read_table_folder
@@ -63,6 +63,40 @@ def tag_delete_run(spark: SparkSession, folder: str) -> tag_delete_plan.TagDelet
     return tag_delete_plan.delete_tags(tag_delete_requests(spark, folder), tables(spark, folder))
 
 
+def replay_run(spark: SparkSession, folder: str) -> replay.Replay:
+    return replay.replay_sync(yaml_files(spark, folder), feed_changes(spark, folder), tables(spark, folder))
+
+
+# Both sides in the order of their events
+
+
+def replay_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds after every landed file and table edit took effect at its own time."""
+    return replay_run(spark, folder).view
+
+
+def overwritten_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Table edits whose values a later document replaced."""
+    return replay_run(spark, folder).overwritten
+
+
+def value_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """The file or edit that each value of each feed comes from."""
+    return replay_run(spark, folder).origins
+
+
+def publish_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Row changes that bring a copy of the stored feeds up to date."""
+    return publish.publish_sync(replay_run(spark, folder))[0]
+
+
+def feed_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state each feed has had under the change log, with the time in which it held."""
+    stored = tables(spark, folder)
+    valid = cut(change_plan.valid_changes(feed_changes(spark, folder)))
+    return history.feed_history(valid, stored.feeds, stored.tags)
+
+
 # Document import
 
 

@@ -285,3 +285,83 @@ def import_documents(folder, documents, landing_order=False):
     for d in accepted:
         states[d["resource_name"]] = max(states.get(d["resource_name"], d["version"]), d["version"])
     return decisions, result, tags, states
+
+
+CONTENT = [*PAYLOAD, "tag_names"]
+
+
+def stored_view(folder):
+    names = {r["id"]: r["name"] for r in load(folder, "feed_tags")}
+    out = {}
+    for r in load(folder, "feed_rows"):
+        out[r["resource_name"], r["slug"]] = {c: r[c] for c in ["yaml_position", *PAYLOAD]} | {"tag_names": [names.get(i) for i in r["tags"] or []]}
+    return out
+
+
+def valid_changes(folder):
+    changes = {r["seq"]: r for r in load(folder, "feed_changes")}
+    checked = [(r, *change_rules(r)) for r in changes.values()]
+    return [dict(r, op=op) for r, op, broken in checked if not broken]
+
+
+def replay(folder, documents):
+    """Files and edits applied one event at a time: (feeds, states, verdicts, overwritten edits, origins of values)."""
+    landed = {r["path"]: r["modified_at"] for r in load(folder, "yaml_files")}
+    feeds = stored_view(folder)
+    current = {r["resource_name"]: r["version_datetime"] for r in load(folder, "resource_states")}
+    origins = {key: {c: ("stored", None, None, None) for c in CONTENT} for key in feeds}
+    events = [((r["change_ts"], 0, r["seq"], ""), r) for r in valid_changes(folder)]
+    events += [((landed[d["path"]], 1, 0, d["path"]), d) for d in documents if document_valid(d)]
+    verdicts, overwritten, last_edit = {}, set(), {}
+
+    def write(key, row, origin):
+        old = feeds.get(key)
+        feeds[key] = {c: row[c] for c in ["yaml_position", *PAYLOAD]} | {"tag_names": list(row["tag_names"] or [])}
+        mine = origins.setdefault(key, {})
+        for c in CONTENT:
+            if old is None or old[c] != feeds[key][c]:
+                mine[c] = origin
+
+    for (time, kind, _, _), e in sorted(events, key=lambda pair: pair[0]):
+        name = e["resource_name"]
+        if kind:
+            if name in current and current[name] > e["version"]:
+                verdicts[e["path"]] = "conflict"
+                continue
+            verdicts[e["path"]] = "accepted"
+            current[name] = e["version"]
+            for key, item in {(name, i["slug"]): i for i in item_rows(e)}.items():
+                write(key, item, ("document", e["path"], None, time))
+                edit = last_edit.pop(key, None)
+                if edit is not None:
+                    seq, ts, op, row = edit
+                    differing = [] if op == "delete" else sorted(c for c in CONTENT if row[c] != feeds[key][c])
+                    if op == "delete" or differing:
+                        overwritten.add((seq, *key, ts, op, e["path"], tuple(differing)))
+            continue
+        key = (name, e["slug"])
+        if e["op"] == "delete":
+            if key not in feeds:
+                continue
+            del feeds[key], origins[key]
+            last_edit[key] = (e["seq"], time, "delete", None)
+        else:
+            write(key, e, ("edit", None, e["seq"], time))
+            last_edit[key] = (e["seq"], time, "upsert", feeds[key])
+        current[name] = max(current.get(name, time), time)
+    return feeds, current, verdicts, overwritten, origins
+
+
+def feed_history(folder):
+    """Per key, the list of (valid_from, valid_to, state)."""
+    states = {key: [[None, None, row]] for key, row in stored_view(folder).items()}
+    for e in sorted(valid_changes(folder), key=lambda r: (r["change_ts"], r["seq"])):
+        mine = states.setdefault((e["resource_name"], e["slug"]), [])
+        open_state = mine[-1] if mine and not mine[-1][3:] else None
+        row = None if e["op"] == "delete" else {c: e[c] for c in ["yaml_position", *PAYLOAD]} | {"tag_names": list(e["tag_names"] or [])}
+        if open_state is not None and open_state[2] != row:
+            open_state[1] = e["change_ts"]
+            open_state.append("ended")
+        if row is not None and (open_state is None or open_state[2] != row):
+            mine.append([e["change_ts"], None, row])
+    return {(*key, n): tuple(s[:3]) for key, mine in states.items() for n, s in enumerate(mine, 1)}
