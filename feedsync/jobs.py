@@ -17,13 +17,13 @@ from feedsync.operators import counts, dictionary, items, versions
 from feedsync.plans import changes as change_plan
 from feedsync.plans import exports
 from feedsync.plans import imports as import_steps
-from feedsync.plans import history, publish, repair, replay
+from feedsync.plans import history, publish, repair, replay, sync
 from feedsync.plans import tag_deletes as tag_delete_plan
 from feedsync.schemas import CHANGE_SCHEMA, FEED_COLUMNS, KEY, TAG_DELETE_SCHEMA
 from feedsync.session import configure, cut
 from feedsync.sources.documents import read_documents as parse_documents
 from feedsync.sources.documents import read_yaml_table
-from feedsync.sources.tables import Tables, read_table_folder
+from feedsync.sources.tables import Tables, new_store, read_table_folder, write_tables
 
 # The resource looked up by `lookup_version`.
 LOOKUP_RESOURCE = "catalog-main"
@@ -90,6 +90,13 @@ def publish_sync(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_sync(replay_run(spark, folder))[0]
 
 
+def concurrent_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds after an import and a change job that ran on one table store at the same time."""
+    store = new_store(spark, "concurrent-writers")
+    write_tables(tables(spark, folder), store)
+    return sync.import_during_edits(yaml_files(spark, folder), feed_changes(spark, folder), store).feeds
+
+
 def feed_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state each feed has had under the change log, with the time in which it held."""
     stored = tables(spark, folder)

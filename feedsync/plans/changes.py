@@ -29,7 +29,7 @@ from feedsync.operators.merge import delete_feeds, insert_feeds, update_feeds, u
 from feedsync.operators.versions import raise_versions
 from feedsync.session import cut
 from feedsync.schemas import CHANGE_SCHEMA, FEED_COLUMNS, KEY
-from feedsync.sources.tables import Tables
+from feedsync.sources.tables import QUARANTINE, Tables, update_store
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -268,6 +268,15 @@ def apply_changes(changes: DataFrame, tables: Tables) -> ChangeRun:
     return ChangeRun(changes, tables)
 
 
+def run_changes(changes: DataFrame, store: str) -> str:
+    """Apply a change log to the newest tables of a store and commit the result, with the rejected rows in the set's folder."""
+    def run(tables: Tables) -> tuple[Tables, dict]:
+        job = apply_changes(changes, tables)
+        return job.result(), {QUARANTINE: with_rules(job.deduplicated).where(F.size("rules") > 0)}
+
+    return update_store(changes.sparkSession, store, run)
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Changes whose change_ts is earlier than the greatest change_ts of any lower seq.
 

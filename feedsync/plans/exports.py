@@ -182,8 +182,7 @@ def moved_resources(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def export_changed(before_states: DataFrame, after: Tables, style: str = PLAIN) -> DataFrame:
     """Documents of the resources whose version moved between `before_states` and `after`."""
-    moved = moved_resources(before_states, after.states)
-    return export_documents(after, style).join(moved, "resource_name", "left_semi")
+    return export_documents(after.of_resources(moved_resources(before_states, after.states)), style)
 
 
 def sync_round_trip(tables: Tables) -> DataFrame:

@@ -25,7 +25,7 @@ from feedsync.operators.versions import gate_status, raise_versions
 from feedsync.session import cut
 from feedsync.schemas import FEED_COLUMNS, KEY
 from feedsync.sources.documents import read_documents
-from feedsync.sources.tables import Tables, materialize, write_tables
+from feedsync.sources.tables import DECISIONS, VIOLATIONS, Tables, update_store
 
 # First appearance of a tag name among accepted items.
 NAME_ORDER = ["version", "resource_name", "path", "yaml_position", "tag_pos"]
@@ -153,17 +153,14 @@ def import_documents(files: DataFrame, tables: Tables) -> ImportRun:
     return ImportRun(files, tables)
 
 
-def run_import(files: DataFrame, tables: Tables, store: str, quarantine: str | None = None) -> str:
-    """Import and write feeds, dictionary and versions as one new complete set.
+def run_import(files: DataFrame, store: str) -> str:
+    """Import into the newest tables of a store and commit feeds, dictionary and versions as one new set.
 
-    Decisions are written beside the tables; files with violations go to
-    `quarantine` by path when given. Returns the new set's folder.
+    The verdict on each file and the rules broken by rejected ones are kept in
+    the set's folder. Returns that folder.
     """
-    job = import_documents(files, tables)
-    result = job.result()
-    # The new tables are computed from the old ones, so they are materialised
-    # before anything is written.
-    target = write_tables(materialize(result), store, extras={"_decisions": job.decisions})
-    if quarantine:
-        job.violations.write.mode("append").parquet(quarantine)
-    return target
+    def run(tables: Tables) -> tuple[Tables, dict]:
+        job = import_documents(files, tables)
+        return job.result(), {DECISIONS: job.decisions, VIOLATIONS: job.violations}
+
+    return update_store(files.sparkSession, store, run)

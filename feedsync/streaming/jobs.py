@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsync.jobs import tables
+from feedsync.sources.tables import new_store
 from feedsync.streaming import runners
 
 
 def _documents(spark: SparkSession, folder: str) -> str:
     start = tables(spark, folder)
-    store = runners.new_store(spark, "document-stream")
+    store = new_store(spark, "document-stream")
     runners.start_store(start, store)
     stream = runners.read_yaml_stream(spark, f"{folder.rstrip('/')}/yaml_files.parquet")
     runners.run_document_stream(stream, store, f"{store}/_progress")
@@ -24,7 +25,7 @@ def _documents(spark: SparkSession, folder: str) -> str:
 
 def _changes(spark: SparkSession, folder: str) -> str:
     start = tables(spark, folder)
-    store = runners.new_store(spark, "change-stream")
+    store = new_store(spark, "change-stream")
     runners.start_store(start, store)
     stream = runners.read_change_stream(spark, f"{folder.rstrip('/')}/feed_changes.parquet")
     runners.run_change_stream(stream, store, f"{store}/_progress")

@@ -1,9 +1,9 @@
 """Structured Streaming runners that keep a table store current.
 
-Both runners read their input as a stream with a declared schema and apply
-each micro-batch with `foreachBatch` to the newest complete generation of a
-table store (see `feedsync.sources.tables`). Micro-batch `b` writes
-generation `b + 1`, resource_states last, so:
+Both runners read their input as a stream with a declared schema. Each
+micro-batch is applied with `foreachBatch` to the newest complete generation of
+a table store (see `feedsync.sources.tables`) and committed as the next one,
+marked as that of its batch, so:
 
 * progress is checkpointed by Spark in the checkpoint folder, and a restart
   resumes at the first batch not committed there;
@@ -17,7 +17,6 @@ The store must hold the starting tables as generation 0 (`start_store`).
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +25,20 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from feedsync.plans.changes import LOG_COLUMNS, IncrementalChangeRun
 from feedsync.plans.sequential import import_in_landing_order
 from feedsync.schemas import CHANGE_SCHEMA, KEY, YAML_FILE_SCHEMA
-from feedsync.session import checkpoint_dir
 from feedsync.sources.tables import (
     Tables,
     complete_folders,
     read_store,
+    set_parts,
     sets_holding,
+    update_store,
     write_tables,
 )
 
-DECISIONS = "_decisions"
-VIOLATIONS = "_violations"
-QUARANTINE = "_quarantine"
+# What the streams keep beside the tables of each set they write.
+DECISIONS = "_stream_decisions"
+VIOLATIONS = "_stream_violations"
+QUARANTINE = "_stream_quarantine"
 LOG = "_change_log"
 
 LOG_SCHEMA = StructType(
@@ -52,11 +53,6 @@ LOG_SCHEMA = StructType(
 )
 
 
-def new_store(spark: SparkSession, label: str) -> str:
-    """A fresh folder for a table store under the session's checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def start_store(tables: Tables, store: str) -> str:
     """Write the starting tables as generation 0 of a new store."""
     return write_tables(tables, store, 0)
@@ -119,11 +115,15 @@ def apply_document_batch(spark: SparkSession, store: str, checkpoint: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         marker = batch_marker(checkpoint, batch_id)
-        if is_applied(spark, store, marker):
-            return
-        run = import_in_landing_order(batch, read_store(spark, store))
-        decisions = run.decisions.select("path", "resource_name", "version", "current_version", "status")
-        write_tables(run.result(), store, extras={marker: spark.range(1), DECISIONS: decisions, VIOLATIONS: run.violations})
+
+        def run(tables: Tables) -> tuple[Tables, dict] | None:
+            if is_applied(spark, store, marker):
+                return None
+            job = import_in_landing_order(batch, tables)
+            decisions = job.decisions.select("path", "resource_name", "version", "current_version", "status")
+            return job.result(), {marker: spark.range(1), DECISIONS: decisions, VIOLATIONS: job.violations}
+
+        update_store(spark, store, run)
 
     return apply
 
@@ -135,17 +135,9 @@ def run_document_stream(
     return _run(stream, apply_document_batch(stream.sparkSession, store, checkpoint), checkpoint, available_now)
 
 
-def _generation_parts(spark: SparkSession, store: str, name: str, first: int, last: int) -> list[str]:
-    """Folders `<generation>/<name>` of the complete generations first..last that have one."""
-    done = complete_folders(spark, store)
-    holding = set(sets_holding(spark, store, name))
-    folders = [done[g] for g in sorted(done) if first <= g <= last]
-    return [f"{folder}/{name}" for folder in folders if folder.rsplit("/", 1)[1] in holding]
-
-
 def change_history(spark: SparkSession, store: str) -> DataFrame:
     """Log rows committed by every earlier micro-batch."""
-    paths = _generation_parts(spark, store, LOG, 0, 1 << 62)
+    paths = set_parts(spark, store, LOG)
     if not paths:
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(*paths)
@@ -165,10 +157,14 @@ def apply_change_batch(spark: SparkSession, store: str, checkpoint: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         marker = batch_marker(checkpoint, batch_id)
-        if is_applied(spark, store, marker):
-            return
-        run = IncrementalChangeRun(batch, read_store(spark, store), keys_before_changes(spark, store), change_history(spark, store))
-        write_tables(run.result(), store, extras={marker: spark.range(1), LOG: run.log, QUARANTINE: run.quarantined})
+
+        def run(tables: Tables) -> tuple[Tables, dict] | None:
+            if is_applied(spark, store, marker):
+                return None
+            job = IncrementalChangeRun(batch, tables, keys_before_changes(spark, store), change_history(spark, store))
+            return job.result(), {marker: spark.range(1), LOG: job.log, QUARANTINE: job.quarantined}
+
+        update_store(spark, store, run)
 
     return apply
 
@@ -180,7 +176,7 @@ def run_change_stream(stream: DataFrame, store: str, checkpoint: str, available_
 
 def stream_decisions(spark: SparkSession, store: str) -> DataFrame:
     """Every per-file decision written by the document stream so far."""
-    paths = _generation_parts(spark, store, DECISIONS, 1, 1 << 62)
+    paths = set_parts(spark, store, DECISIONS)
     schema = "path string, resource_name string, version timestamp_ntz, current_version timestamp_ntz, status string"
     if not paths:
         return spark.createDataFrame([], schema)
@@ -195,7 +191,7 @@ def stream_quarantine(spark: SparkSession, store: str) -> DataFrame:
     applied at once, wherever the micro-batch boundaries fall.
     """
     columns = ["seq", "change_ts", "op", "resource_name", "slug"]
-    paths = _generation_parts(spark, store, QUARANTINE, 1, 1 << 62)
+    paths = set_parts(spark, store, QUARANTINE)
     if not paths:
         schema = "seq bigint, change_ts timestamp_ntz, op string, resource_name string, slug string, rules array<string>"
         return spark.createDataFrame([], schema)
@@ -209,7 +205,7 @@ def stream_violations(spark: SparkSession, store: str) -> DataFrame:
     Each file is checked on its own, so the rows equal the validation of all
     the files at once, wherever the micro-batch boundaries fall.
     """
-    paths = _generation_parts(spark, store, VIOLATIONS, 1, 1 << 62)
+    paths = set_parts(spark, store, VIOLATIONS)
     schema = "path string, yaml_position int, rule string, resource_name string"
     if not paths:
         return spark.createDataFrame([], schema)

@@ -5,7 +5,7 @@ import datetime as dt
 from feedsync.sources.documents import read_documents, read_yaml_folder
 from feedsync.plans.imports import run_import
 from feedsync.schemas import YAML_FILE_SCHEMA
-from feedsync.sources.tables import empty_tables, read_store
+from feedsync.sources.tables import empty_tables, read_store, write_tables
 
 # Made-up documents for the test, one per case.
 GOOD = """version: 2024-03-01 10:00:00+02:00
@@ -96,9 +96,10 @@ def test_a_plain_file_imported_twice_changes_nothing(spark, tmp_path):
     (tmp_path / "inbox" / "feeds.yaml").write_text(GOOD, encoding="utf-8")
     files = read_yaml_folder(spark, str(tmp_path / "inbox"))
     store = str(tmp_path / "store")
-    run_import(files, empty_tables(spark), store)
+    write_tables(empty_tables(spark), store)
+    run_import(files, store)
     once = read_store(spark, store)
-    run_import(files, once, store)
+    run_import(files, store)
     twice = read_store(spark, store)
     assert {row["resource_name"] for row in twice.feeds.collect()} == {"feeds"}
     for before, after in ((once.feeds, twice.feeds), (once.tags, twice.tags), (once.states, twice.states)):
