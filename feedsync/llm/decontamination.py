@@ -54,16 +54,15 @@ def _sized(terms: DataFrame) -> DataFrame:
     return F.broadcast(terms) if terms.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS else terms
 
 
-def _rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`phrase`, `length` and its two rarest terms as `probes`; phrases with a term that no text has are left out."""
+def _ranked_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`phrase`, `length` and its terms as `ranked` (uses in the texts, place, term), from the rarest on."""
     terms = cut(wanted.select("phrase", F.posexplode(F.split("phrase", " ")).alias("place", "term")))
     uses = (docs.select(F.explode(split_words(F.col("text"))).alias("word")).select(fold_word(F.col("word")).alias("term"))
             .join(_sized(terms.select("term").distinct()), "term", "left_semi")
             .groupBy("term").agg(F.count("*").alias("uses")))
-    return (terms.join(uses, "term", "left").groupBy("phrase")
-            .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "place", "term"))).alias("ranked"))
-            .where(F.col("ranked")[0]["uses"] > 0)
-            .select("phrase", F.size("ranked").alias("length"), F.slice("ranked", 1, 2).alias("probes")))
+    return cut(terms.join(uses, "term", "left").groupBy("phrase")
+               .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "place", "term"))).alias("ranked"))
+               .select("phrase", F.size("ranked").alias("length"), "ranked"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
@@ -85,7 +84,12 @@ def find_phrases(docs: DataFrame, wanted: DataFrame, length: int = 10, key: str
     nothing. Equal rows of `docs` give equal rows.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    probes = cut(_rarest_terms(docs, wanted.select("phrase").distinct()))
+    return _intersect(docs, _ranked_terms(docs, wanted.select("phrase").distinct()), length).withColumnRenamed("key", key)
+
+
+def _intersect(docs: DataFrame, ranked: DataFrame, length: int) -> DataFrame:
+    # A phrase with a term that no text has occurs nowhere.
+    probes = ranked.where(F.col("ranked")[0]["uses"] > 0).select("phrase", "length", F.slice("ranked", 1, 2).alias("probes"))
     probes = probes.select("phrase", "length", F.size("probes").alias("needed"), F.posexplode("probes").alias("rank", "probe"))
     probes = cut(probes.select("phrase", "length", "needed", "rank", F.col("probe.place").alias("place"), F.col("probe.term").alias("term")))
     index = build_index(docs, probes.select("term").distinct(), length - 1)
@@ -97,44 +101,52 @@ def find_phrases(docs: DataFrame, wanted: DataFrame, length: int = 10, key: str
     both = (starts.groupBy("key", "phrase", "start", "length", "needed")
             .agg(F.countDistinct("rank").alias("lists"), F.max("found").alias("found"))
             .where("lists = needed"))
-    return (both.where(fold_case(F.array_join("found", " ")) == F.col("phrase"))
-            .select(F.col("key").alias(key), "phrase", "start", "length"))
+    return both.where(fold_case(F.array_join("found", " ")) == F.col("phrase")).select("key", "phrase", "start", "length")
 
 
-def find_near(docs: DataFrame, wanted: DataFrame, span: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`key`, `phrase` and `position` where both rarest terms of a phrase stand within `span` words, in any order.
+def find_near(docs: DataFrame, wanted: DataFrame, reach: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`key` and `item`, once each, where the two rarest terms of a phrase stand at most `reach` words apart, in any order.
 
-    Finds reworded passages that `find_phrases` misses. `position` is that of
-    the rarest term.
+    Finds reworded passages that `find_phrases` misses. `wanted` is what
+    `phrases` returns. Only terms that some text has are chosen from; a phrase
+    with fewer than two of them is near nothing.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    probes = cut(_rarest_terms(docs, wanted.select("phrase").distinct()))
-    other = F.coalesce(F.get("probes", F.lit(1)), F.get("probes", F.lit(0)))["term"]
-    probes = cut(probes.select("phrase", F.col("probes")[0]["term"].alias("term"), other.alias("other")))
-    index = build_index(docs, probes.select("term").distinct(), span)
-    return (index.join(_sized(probes), "term")
-            .where(F.array_contains(F.split(fold_case(F.array_join("around", " ")), " "), F.col("other")))
-            .select(F.col("key").alias(key), "phrase", "position"))
+    return _near(docs, _ranked_terms(docs, wanted.select("phrase").distinct()), wanted, reach).withColumnRenamed("key", key)
+
+
+def _near(docs: DataFrame, ranked: DataFrame, wanted: DataFrame, reach: int) -> DataFrame:
+    used = F.array_distinct(F.transform(F.filter("ranked", lambda term: term["uses"] > 0), lambda term: term["term"]))
+    pairs = ranked.select("phrase", used.alias("used")).where(F.size("used") > 1)
+    # Phrases that overlap often share their rarest terms.
+    pairs = cut(pairs.join(wanted, "phrase").select("item", F.col("used")[0].alias("term"), F.col("used")[1].alias("other")).distinct())
+    around = F.transform("around", fold_word)
+    index = build_index(docs, pairs.select("term").distinct(), reach).withColumn("around", around)
+    return index.join(_sized(pairs), "term").where(F.array_contains("around", F.col("other"))).select("key", "item").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 10, key: str = "doc_id", text: str = "text",
                   item_key: str = "item_id", item_text: str = "text") -> DataFrame:
-    """`key`, `n_words`, `n_hit` and `items` for every row of `docs`.
+    """`key`, `n_words`, `n_hit`, `items` and `n_near` for every row of `docs`.
 
     `n_hit` counts the words inside any occurrence of a phrase of the items,
-    `items` lists the keys of the items whose phrases occur, sorted as text.
+    `items` lists the keys of the items whose phrases occur, sorted as text, and
+    `n_near` counts the items that `find_near` finds within `length` words.
     Texts that are null or have no word have no hits, as have all texts if
     there are no items. Rows that share a key share their hits; a row with a
     null key has none. Other columns of both tables are ignored.
     """
     wanted = cut(phrases(items, length, item_key, item_text))
-    found = cut(find_phrases(docs.where(F.col(key).isNotNull()), wanted, length, key, text))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
+    ranked = _ranked_terms(texts, wanted.select("phrase").distinct())
+    found = cut(_intersect(texts, ranked, length).withColumnRenamed("key", key))
+    near = _near(texts, ranked, wanted, length).groupBy("key").agg(F.count("*").alias("n_near")).withColumnRenamed("key", key)
     covered = (found.select(key, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position"))
                .distinct().groupBy(key).agg(F.count("*").alias("n_hit")))
     matched = (found.select(key, "phrase").distinct().join(wanted, "phrase")
                .groupBy(key).agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items")))
     return (docs.select(key, F.coalesce(F.size(split_words(F.col(text))), F.lit(0)).cast("long").alias("n_words"))
             .withColumn("n_words", F.greatest("n_words", F.lit(0)))
-            .join(covered.join(matched, key), key, "left")
+            .join(covered.join(matched, key), key, "left").join(near, key, "left")
             .select(key, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"), F.coalesce("n_near", F.lit(0)).alias("n_near")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsync.llm.text import SubstringHashes, map_blocks, utf8
+from feedsync.llm.text import SubstringHashes, map_blocks, output_schema, utf8, with_row
 from feedsync.session import cut
 
 # Bytes of an anchor. Longer ones repeat less often by chance, but give more and shorter pieces.
@@ -271,16 +271,17 @@ def repeated_spans(docs: DataFrame, least: int = 200, keep_first: bool = True, k
 
 
 def remove_repeats(docs: DataFrame, least: int = 200, keep_first: bool = True, whole_characters: bool = True,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", beside: list[str] | None = None) -> DataFrame:
     """`key`, `n_bytes`, `removed` and `kept` for every row of `docs`: its UTF-8 text without its `repeated_spans`.
 
     `removed` lists the maximal removed byte ranges in order and `kept` is what
     is left, as bytes. With `whole_characters`, a character that lies only
     partly in a range stays, so that `kept` is valid UTF-8. A null text counts
-    as empty. Other columns of `docs` are ignored.
+    as empty, and a text with a null key loses nothing. Repeated rows of one key
+    and text stay as often as they come. The columns named in `beside` come
+    along in the struct `row`; others are ignored.
     """
     spans = repeated_spans(docs, least, keep_first, key, text)
-    kind = docs.schema[key].dataType.simpleString()
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, removed, kept = [], [], []
@@ -299,11 +300,15 @@ def remove_repeats(docs: DataFrame, least: int = 200, keep_first: bool = True, w
             borders = [0, *(x for pair in ranges for x in pair), len(data)]
             kept.append(b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2])))
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), pa.array(removed, spans_type), pa.array(kept, pa.binary())],
-                                          ["key", "n_bytes", "removed", "kept"])
+        rows = [name for name in batch.schema.names if name == "row"]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(removed, spans_type), pa.array(kept, pa.binary()), *map(batch.column, rows)],
+            ["key", "n_bytes", "removed", "kept", *rows])
 
     spans = cut(spans.withColumnRenamed(key, "key"))
-    flagged = _likely(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), spans)
+    texts = with_row(docs, key, text, beside)
+    flagged = _likely(texts, spans)
     joined = (flagged.where("likely").drop("likely").join(spans, "key", "left")
-              .union(flagged.where("not likely").select("key", "text", F.lit(None).cast(spans.schema["spans"].dataType))))
-    return map_blocks(joined, remove, f"key {kind}, n_bytes long, removed array<struct<start: int, end: int>>, kept binary").withColumnRenamed("key", key)
+              .unionByName(flagged.where("not likely").drop("likely").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))))
+    output = output_schema(texts, "n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
+    return map_blocks(joined, remove, output).withColumnRenamed("key", key)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsync.llm.text import map_blocks
+from feedsync.llm.text import map_blocks, output_schema, with_row
 from feedsync.llm.vocabulary import SPACE_MARK, Vocabulary
 
 _NO_PAIR = np.iinfo(np.int32).max
@@ -191,11 +191,12 @@ class SubwordCoder:
         return raw.decode("utf-8", "feedsync-each-byte")
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", beside: list[str] | None = None) -> DataFrame:
     """`key`, the ids of every whole text with an end id, and the text that those ids decode to.
 
     One row per input row. A null text counts as empty and gives just the end
-    id. Other columns of `docs` are ignored; a null key stays null.
+    id. A null key stays null. The columns named in `beside` come along in the
+    struct `row`; others are ignored.
     """
     coder = SubwordCoder(vocabulary)
 
@@ -203,9 +204,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
         ids, bounds = coder.encode(batch.column("text").to_pylist())
         decoded = [coder.decode(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-        return pa.RecordBatch.from_arrays([batch.column("key"), lists, pa.array(decoded, pa.string())],
-                                          ["key", "ids", "decoded"])
+        return pa.RecordBatch.from_arrays([batch.column("key"), lists, pa.array(decoded, pa.string()), *batch.columns[2:]],
+                                          ["key", "ids", "decoded", *batch.schema.names[2:]])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return map_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), encode,
-                      f"key {kind}, ids array<int>, decoded string").withColumnRenamed("key", key)
+    texts = with_row(docs, key, text, beside)
+    output = output_schema(texts, "ids array<int>, decoded string")
+    return map_blocks(texts, encode, output).withColumnRenamed("key", key)

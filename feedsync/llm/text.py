@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsync.session import ship_package
@@ -58,6 +59,17 @@ def map_parts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iter
     return df.mapInArrow(run, schema)
 
 
+def with_row(docs: DataFrame, key: str, text: str, beside: list[str] | None = None) -> DataFrame:
+    """The columns `key` and `text`, and those named in `beside` as the struct `row`, where no name can clash."""
+    rows = [F.struct(*beside).alias("row")] if beside else []
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text"), *rows)
+
+
+def output_schema(texts: DataFrame, columns: str) -> StructType:
+    """The key, `columns`, and the struct `row` if `texts` has one."""
+    return StructType([texts.schema["key"], *StructType.fromDDL(columns), *[field for field in texts.schema if field.name == "row"]])
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose texts hold at most `limit` bytes together, or one row."""
     for batch in batches:

@@ -159,6 +159,25 @@ def test_contamination_equals_brute_force(spark):
     assert rows[0]["n_words"] == 0 and rows[5]["n_words"] == 3
 
 
+def test_near_passages_equal_brute_force(spark):
+    r = random.Random(6)
+    texts = [" ".join(r.choices(words(20, 60), k=r.randint(0, 80))).upper().replace("É", "é") for _ in range(40)] + [None, ""]
+    items = [(i, " ".join(r.choices(words(20, 60), k=r.randint(1, 14)) + ["unseen"] * (i % 2))) for i in range(12)]
+    split = [(text or "").lower().split() for text in texts]
+    uses = lambda term: sum(found.count(term) for found in split)
+    expected = set()
+    for item, content in items:
+        run = content.split()
+        for at in range(max(len(run) - 9, 1)):
+            ranked = sorted((uses(term), place, term) for place, term in enumerate(run[at:at + 10]) if uses(term))
+            pair = list(dict.fromkeys(term for *_, term in ranked))[:2]
+            if len(pair) == 2:
+                expected |= {(doc, item) for doc, found in enumerate(split) for place, word in enumerate(found)
+                             if word == pair[0] and pair[1] in found[max(place - 10, 0):place + 11]}
+    wanted = decontamination.phrases(spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(row) for row in decontamination.find_near(documents(spark, texts), wanted).collect()} == expected and expected
+
+
 def test_phrases_with_letters_whose_case_depends_on_their_place(spark):
     items = spark.createDataFrame([(1, "ΟΔΟΣ.ΒΗΤΑ İx"), (2, "οδος βητα")], "item_id long, text string")
     texts = ["α ΟΔΟΣ ΒΗΤΑ İX", "οδοσ ΒΗΤΑ", "Οδος βητα", "a οδος,βητα"]
