@@ -120,9 +120,18 @@ def _near(docs: DataFrame, ranked: DataFrame, wanted: DataFrame, reach: int) ->
     pairs = ranked.select("phrase", used.alias("used")).where(F.size("used") > 1)
     # Phrases that overlap often share their rarest terms.
     pairs = cut(pairs.join(wanted, "phrase").select("item", F.col("used")[0].alias("term"), F.col("used")[1].alias("other")).distinct())
-    around = F.transform("around", fold_word)
-    index = build_index(docs, pairs.select("term").distinct(), reach).withColumn("around", around)
-    return index.join(_sized(pairs), "term").where(F.array_contains("around", F.col("other"))).select("key", "item").distinct()
+    couples = pairs.select("term", "other").distinct()
+    sides = couples.select(F.col("term").alias("word"), "*", F.lit(True).alias("first")).union(
+        couples.select(F.col("other").alias("word"), "*", F.lit(False)))
+    tokens = docs.select("key", F.posexplode(split_words(F.col("text"))).alias("position", "word")).withColumn("word", fold_word(F.col("word")))
+    # Stretches of `reach` words: the first term also counts in those beside its own, so that any two terms
+    # within reach meet in one, and no stretch holds more than a few positions however common the terms are.
+    stretch = F.expr(f"position div {reach}")
+    around = F.when(F.col("first"), F.array(stretch - 1, stretch, stretch + 1)).otherwise(F.array(stretch))
+    met = (tokens.join(_sized(sides), "word").withColumn("stretch", F.explode(around)).groupBy("key", "term", "other", "stretch")
+           .agg(F.collect_set(F.when(F.col("first"), F.col("position"))).alias("a"), F.collect_set(F.when(~F.col("first"), F.col("position"))).alias("b")))
+    near = F.exists("a", lambda a: F.exists("b", lambda b: F.abs(a - b) <= reach))
+    return met.where(near).select("key", "term", "other").distinct().join(pairs, ["term", "other"]).select("key", "item").distinct()
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 10, key: str = "doc_id", text: str = "text",
