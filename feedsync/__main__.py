@@ -62,7 +62,8 @@ def main(argv=None) -> None:
     p.add_argument("--output", required=True)
     p.add_argument("--style", choices=[PLAIN, QUOTED], default=QUOTED)
     p = command("stream-documents", "import landed documents continuously")
-    p.add_argument("--inbox", required=True, help="Parquet folder of landed files")
+    p.add_argument("--inbox", required=True, help="folder of .yaml files, or of Parquet tables of them with --parquet")
+    p.add_argument("--parquet", action="store_true")
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--once", action="store_true", help="stop when every available file is applied")
     p = command("stream-changes", "apply the change log continuously")
@@ -92,7 +93,8 @@ def main(argv=None) -> None:
         # Named in full beside the export; there may be very many.
         refused.write.mode("errorifexists").json(f"{args.output.rstrip('/')}-refused")
     elif args.command == "stream-documents":
-        stream = runners.read_yaml_stream(spark, args.inbox)
+        read = runners.read_yaml_stream if args.parquet else runners.read_yaml_folder_stream
+        stream = read(spark, args.inbox)
         runners.run_document_stream(stream, args.store, args.checkpoint, args.once).awaitTermination()
     elif args.command == "stream-changes":
         stream = runners.read_change_stream(spark, args.changes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedsync import audits
 from feedsync.operators import counts, dictionary, items, versions
 from feedsync.plans import changes as change_plan
-from feedsync.plans import exports
+from feedsync.plans import document_log, exports
 from feedsync.plans import imports as import_steps
 from feedsync.plans import history, publish, repair, replay, sync
 from feedsync.plans import tag_deletes as tag_delete_plan
@@ -104,6 +104,17 @@ def feed_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.feed_history(valid, stored.feeds, stored.tags)
 
 
+def document_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The successive documents of each resource as added, edited and removed feeds."""
+    run = replay_run(spark, folder)
+    return document_log.document_change_log(items.valid_documents(run.documents, run.violations))
+
+
+def export_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each resource as numbered parts of a lossless document, 100 feeds each."""
+    return exports.export_parts(tables(spark, folder), 100)
+
+
 # Document import
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.operators.dictionary import feeds_with_tag_names
+from feedsync.operators.ranking import number_within
 from feedsync.sources.tables import Tables
 
 PLAIN = "plain"
@@ -122,6 +123,24 @@ def export_documents(tables: Tables, style: str = PLAIN) -> DataFrame:
     return assemble_documents(render_items(tables, style), tables.states, style)
 
 
+def export_parts(tables: Tables, size: int = 100) -> DataFrame:
+    """Each resource with a stored version as numbered texts of at most `size` feeds: resource_name, part_no, n_feeds, value.
+
+    Joined in the order of `part_no`, the values form one lossless document, so
+    a resource of any size is exported without a text that holds all of it.
+    """
+    fragments = render_items(tables, QUOTED).join(tables.states.select("resource_name"), "resource_name", "left_semi")
+    keyed = fragments.withColumn("__missing", F.col("yaml_position").isNull())
+    ordered = number_within(keyed, ["resource_name"], ["__missing", "yaml_position", "slug"], "__place")
+    parts = ordered.withColumn("part_no", F.expr(f"cast((__place - 1) div {size} + 1 as int)")).groupBy("resource_name", "part_no").agg(
+        F.count("*").cast("int").alias("n_feeds"), F.expr("listagg(fragment, '') WITHIN GROUP (ORDER BY __place)").alias("__body"))
+    first = F.col("part_no") == 1
+    return tables.states.join(parts, "resource_name", "left").select(
+        "resource_name", F.coalesce("part_no", F.lit(1)).alias("part_no"), F.coalesce("n_feeds", F.lit(0)).alias("n_feeds"),
+        F.when(F.col("part_no").isNull(), F.concat(header(QUOTED), F.lit(" []\n")))
+        .when(first, F.concat(header(QUOTED), F.lit("\n"), F.col("__body"))).otherwise(F.col("__body")).alias("value"))
+
+
 def feeds_without_state(tables: Tables) -> DataFrame:
     """(resource_name, n_feeds) of resources that have feeds but no stored version."""
     counts = tables.feeds.groupBy("resource_name").agg(F.count(F.lit(1)).alias("n_feeds"))

@@ -77,8 +77,8 @@ def _unescape(path):
     return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
-def read_yaml_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Landed files read from a folder, each file whole, as yaml_files rows.
+def read_yaml_folder(spark: SparkSession, path: str, reader=None) -> DataFrame:
+    """Landed files read from a folder, each file whole, as yaml_files rows; a stream if `reader` is one.
 
     Files end in .yaml, or in .txt as exports write them. Characters that a
     file URI or a `resource_name=` folder escapes come back as they were, so
@@ -87,7 +87,7 @@ def read_yaml_folder(spark: SparkSession, path: str) -> DataFrame:
     `wholetext` goes to `.text()` itself: set as an option it is overridden
     and the files are split into lines.
     """
-    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{yaml,txt}")
+    texts = (reader or spark.read).text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{yaml,txt}")
     return texts.select(
         _unescape(_unescape(F.col("_metadata.file_path"))).alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),

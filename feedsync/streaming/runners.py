@@ -25,6 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from feedsync.plans.changes import LOG_COLUMNS, IncrementalChangeRun
 from feedsync.plans.sequential import import_in_landing_order
 from feedsync.schemas import CHANGE_SCHEMA, KEY, YAML_FILE_SCHEMA
+from feedsync.sources.documents import read_yaml_folder
 from feedsync.sources.tables import (
     Tables,
     complete_folders,
@@ -80,6 +81,11 @@ def read_yaml_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return _parquet_stream(spark, YAML_FILE_SCHEMA, path, max_files_per_trigger)
 
 
+def read_yaml_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files that land in a folder of YAML files, each read whole, as a stream."""
+    return read_yaml_folder(spark, path, spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger or 1000))
+
+
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log stored as Parquet, read as a stream."""
     return _parquet_stream(spark, CHANGE_SCHEMA, path, max_files_per_trigger)
