@@ -14,6 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from feedsync.plans.changes import run_changes
+from feedsync.plans.edit_merge import run_merge
 from feedsync.plans.exports import PLAIN, QUOTED, write_documents
 from feedsync.plans.imports import run_import
 from feedsync.plans.repair import repair_tables
@@ -48,6 +49,9 @@ def main(argv=None) -> None:
     p = command("import", "import landed YAML documents")
     p.add_argument("--inbox", required=True, help="folder of .yaml files, or a Parquet table of them with --parquet")
     p.add_argument("--parquet", action="store_true")
+    p = command("merge", "import the newest documents, keeping table edits they do not contradict")
+    p.add_argument("--inbox", required=True, help="folder of .yaml files, or a Parquet table of them with --parquet")
+    p.add_argument("--parquet", action="store_true")
     p = command("apply-changes", "apply a change log (Parquet)")
     p.add_argument("--changes", required=True)
     p = command("sync", "replay the files and changes that arrived since the last run, and write the documents of changed resources")
@@ -79,6 +83,8 @@ def main(argv=None) -> None:
         write_tables(empty_tables(spark), args.store)
     elif args.command == "import":
         run_import(_files(spark, args), args.store)
+    elif args.command == "merge":
+        run_merge(_files(spark, args), args.store)
     elif args.command == "apply-changes":
         run_changes(_changes(spark, args), args.store)
     elif args.command == "sync":

@@ -17,7 +17,7 @@ from feedsync.operators import counts, dictionary, items, versions
 from feedsync.plans import changes as change_plan
 from feedsync.plans import document_log, exports
 from feedsync.plans import imports as import_steps
-from feedsync.plans import history, publish, repair, replay, sync
+from feedsync.plans import edit_merge, history, publish, repair, replay, sync, trends
 from feedsync.plans import tag_deletes as tag_delete_plan
 from feedsync.schemas import CHANGE_SCHEMA, FEED_COLUMNS, KEY, TAG_DELETE_SCHEMA
 from feedsync.session import configure, cut
@@ -104,6 +104,18 @@ def feed_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.feed_history(valid, stored.feeds, stored.tags)
 
 
+def tag_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds per tag at the end of every month of the change log, with gains and losses."""
+    stored = tables(spark, folder)
+    valid = cut(change_plan.valid_changes(feed_changes(spark, folder)))
+    return trends.tag_trends(cut(history.feed_history(valid, stored.feeds, stored.tags)), valid)
+
+
+def merge_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Feeds after the newest documents and the table edits were merged column by column."""
+    return edit_merge.merge_edits(yaml_files(spark, folder), tables(spark, folder)).view
+
+
 def document_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The successive documents of each resource as added, edited and removed feeds."""
     run = replay_run(spark, folder)
