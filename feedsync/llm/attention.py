@@ -14,26 +14,44 @@ OVERLAP = 4
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
+# Classes are chosen in two steps: one of the groups, then one of its members. Class numbers run through group after group.
+GROUPS = 16
+MEMBERS = 12
+
+
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """Exponentials of each row's scores, in place, and finite: very high or low scores are shifted first."""
+    if len(scores) and max(scores.max(), -scores.min()) > 60:
+        scores -= scores.max(axis=1, keepdims=True)
+    return np.exp(scores, out=scores)
+
+
+def _turned(blocks: np.ndarray) -> np.ndarray:
+    """Each matrix transposed, as a copy, which multiplies faster than a view."""
+    return np.ascontiguousarray(blocks.transpose(0, 2, 1))
+
+
 class AttentionModel:
     """Predicts the class of the next token from the tokens before it in the window."""
 
-    def __init__(self, tokens: int, classes: int, seed: int = 7):
+    def __init__(self, tokens: int, seed: int = 7):
         random = np.random.default_rng(seed)
         shape = {"token": (tokens, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-                 "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "class": (WIDTH, classes), "bias": (classes,)}
-        self.weights = {name: (random.normal(0, 0 if name == "bias" else WIDTH ** -0.5, size)).astype(np.float32) for name, size in shape.items()}
+                 "value": (WIDTH, WIDTH), "out": (WIDTH, WIDTH), "group": (WIDTH, GROUPS), "member": (GROUPS, WIDTH, MEMBERS),
+                 "group_bias": (GROUPS,), "member_bias": (GROUPS, MEMBERS)}
+        self.weights = {name: (random.normal(0, 0 if name.endswith("bias") else WIDTH ** -0.5, size)).astype(np.float32) for name, size in shape.items()}
         # Sums of squared gradients: what has been learned from much moves less in `refine`.
         self.squares = {name: np.zeros_like(value) for name, value in self.weights.items()}
 
-    def forward(self, tokens: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
-        """All layers for windows of token ids; `z` holds the scores of the classes at the scored places."""
+    def forward(self, tokens: np.ndarray) -> dict[str, np.ndarray]:
+        """All layers for windows of token ids; `h` holds what each place tells about the next token."""
         w = self.weights
         x = w["token"].take(tokens, axis=0)
         x += w["place"][:tokens.shape[1]]
         # One product over all windows is much faster than one for each.
         apply = lambda values, weight: (values.reshape(-1, WIDTH) @ weight).reshape(values.shape)
         q, k, v = apply(x, w["query"] * WIDTH ** -0.5), apply(x, w["key"]), apply(x, w["value"])
-        a = q @ k.transpose(0, 2, 1)
+        a = q @ _turned(k)
         a += _MASK[:tokens.shape[1], :tokens.shape[1]]
         # Scores stay small; the clip only guards against overflow.
         np.exp(np.minimum(a, 60, out=a), out=a)
@@ -41,33 +59,58 @@ class AttentionModel:
         mixed = a @ v
         h = apply(mixed, w["out"])
         h += x
-        last = h.reshape(-1, WIDTH).take(np.flatnonzero(scored), axis=0)
-        z = last @ w["class"]
-        z += w["bias"]
-        # No score is larger than this bound, so most batches need no shift to keep their exponentials finite.
-        bound = np.sqrt((last ** 2).sum(axis=1).max(initial=0) * (w["class"] ** 2).sum(axis=0).max()) + np.abs(w["bias"]).max()
-        if not bound < 60:
-            z -= z.max(axis=1, keepdims=True)
-        return {"x": x, "q": q, "k": k, "v": v, "a": a, "mixed": mixed, "h": h, "z": z}
+        return {"x": x, "q": q, "k": k, "v": v, "a": a, "mixed": mixed, "h": h}
+
+    def choices(self, last: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
+        """Scores of all groups and of the members of each class's own group, for rows of `h` sorted by group.
+
+        `order` sorts the rows, and `bounds` are the borders of the groups.
+        """
+        w = self.weights
+        order = np.argsort(classes // MEMBERS, kind="stable")
+        group, member = np.divmod(classes[order], MEMBERS)
+        last = last.take(order, axis=0)
+        bounds = np.searchsorted(group, np.arange(GROUPS + 1))
+        inner = w["member_bias"].take(group, axis=0)
+        for g in np.flatnonzero(np.diff(bounds)):
+            inner[bounds[g]:bounds[g + 1]] += last[bounds[g]:bounds[g + 1]] @ w["member"][g]
+        return {"last": last, "order": order, "bounds": bounds, "group": group, "member": member, "outer": last @ w["group"] + w["group_bias"], "inner": inner}
 
     def log_chance(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log-probability of the given next class at each scored place, in order."""
-        z = self.forward(tokens, scored)["z"]
-        picked = z.ravel().take(np.arange(len(z)) * z.shape[1] + classes[scored])
-        return picked - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
+        h = self.forward(tokens)["h"].reshape(-1, WIDTH)
+        c = self.choices(h.take(np.flatnonzero(scored), axis=0), classes[scored])
+        rows = np.arange(len(h))[:len(c["order"])]
+        chance = 1
+        for scores, picked in ((c["outer"], c["group"]), (c["inner"], c["member"])):
+            e = _exponentials(scores)
+            chance = chance * e[rows, picked].astype(np.float64) / (e @ np.ones(e.shape[1], np.float32))
+        result = np.empty(len(rows))
+        result[c["order"]] = np.log(np.maximum(chance, 1e-300))
+        return result
 
     def gradients(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The distinct tokens, and the gradient of the mean loss over the scored places for their rows and every other weight."""
-        w, f = self.weights, self.forward(tokens, scored)
+        w, f = self.weights, self.forward(tokens)
         fold = lambda array: array.reshape(-1, WIDTH)
         at = np.flatnonzero(scored)
-        dz = np.exp(f["z"], out=f["z"])
-        dz *= (1 / (max(len(dz), 1) * (dz @ np.ones(dz.shape[1], np.float32))))[:, None]
-        dz.reshape(-1)[np.arange(len(dz)) * dz.shape[1] + classes.ravel().take(at)] -= 1 / max(len(dz), 1)
+        c = self.choices(fold(f["h"]).take(at, axis=0), classes.ravel().take(at))
+        rows, bounds, last = np.arange(len(at)), c["bounds"], c["last"]
+        for scores, picked in ((c["outer"], c["group"]), (c["inner"], c["member"])):
+            e = _exponentials(scores)
+            e *= (1 / (max(len(at), 1) * (e @ np.ones(e.shape[1], np.float32))))[:, None]
+            e[rows, picked] -= 1 / max(len(at), 1)
+        dlast = c["outer"] @ w["group"].T
+        dmember, dmember_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
+        for g in np.flatnonzero(np.diff(bounds)):
+            mine = slice(bounds[g], bounds[g + 1])
+            dlast[mine] += c["inner"][mine] @ w["member"][g].T
+            dmember[g] = last[mine].T @ c["inner"][mine]
+            dmember_bias[g] = c["inner"][mine].sum(axis=0)
         dh = np.zeros_like(f["h"])
-        fold(dh)[at] = dz @ w["class"].T
+        fold(dh)[at[c["order"]]] = dlast
         dmixed = (fold(dh) @ w["out"].T).reshape(dh.shape)
-        ds = dmixed @ f["v"].transpose(0, 2, 1)
+        ds = dmixed @ _turned(f["v"])
         # Each row of `a` sums up to 1, so the mean of `ds` under it is the product of the mixed values.
         ds -= np.einsum("bij,bij->bi", dmixed, f["mixed"])[..., None]
         ds *= f["a"]
@@ -84,7 +127,8 @@ class AttentionModel:
         return ordered[starts], {
             "token": np.add.reduceat(dx[order], starts), "place": np.pad(places, ((0, WINDOW - len(places)), (0, 0))),
             "query": x.T @ fold(dq) * scale, "key": x.T @ fold(dk), "value": x.T @ fold(dv),
-            "out": fold(f["mixed"]).T @ fold(dh), "class": fold(f["h"]).take(at, axis=0).T @ dz, "bias": dz.sum(axis=0)}
+            "out": fold(f["mixed"]).T @ fold(dh), "group": last.T @ c["outer"], "group_bias": c["outer"].sum(axis=0),
+            "member": dmember, "member_bias": dmember_bias}
 
     def train(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray, steps: int = 1000, batch: int = 256, rate: float = 0.03) -> None:
         """Adam over random batches of windows, with a falling rate."""

@@ -94,7 +94,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under a model that saw six folds out of seven, and under plain word counts."""
     docs = read_table(spark, folder, "documents")
-    scored = language_model.score_texts(docs, docs.where(fold("doc_id", 7) != 2), default_vocabulary())
+    scored = language_model.score_texts(docs, fold("doc_id", 7) != 2, default_vocabulary())
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

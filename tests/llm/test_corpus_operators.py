@@ -7,9 +7,11 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from feedsync.llm import (decontamination, language_id, language_model, near_duplicates, repeated_text, repetition, subwords,
                           token_counts, toxicity, url_filter)
+from feedsync.llm.attention import GROUPS, MEMBERS, WINDOW, AttentionModel
 from feedsync.llm.components import connected_components
 from feedsync.llm.vocabulary import read_vocabulary
 
@@ -229,7 +231,7 @@ def test_base_scores_and_totals_of_the_language_model(spark, vocabulary):
     counts = Counter(t for text in train for t in split(text))
     total = sum(counts.values())
     docs = documents(spark, texts)
-    for row in language_model.score_texts(docs, docs.where("doc_id < 20"), vocabulary).collect():
+    for row in language_model.score_texts(docs, F.col("doc_id") < 20, vocabulary).collect():
         tokens = split(texts[row["doc_id"]])
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(tokens), sum(t in counts for t in tokens), total)
         assert math.isclose(row["base_score"], sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens), rel_tol=1e-9)
@@ -240,13 +242,44 @@ def test_the_language_model_learns_from_every_text(spark, vocabulary, monkeypatc
     monkeypatch.setattr(language_model, "TRAINING_TEXTS", 2)
     texts = [" ".join(words(s, 80)) for s in range(60)]
     docs = documents(spark, texts).selectExpr("doc_id as key", "text")
-    model = language_model.train_model(docs, language_model.count_words(docs, vocabulary), len(texts), vocabulary)
+    counts = language_model.count_words(docs, vocabulary)
+    encoded = language_model.encode_documents(docs.withColumn("learned", F.lit(True)), counts, vocabulary)
+    model = language_model.train_model(encoded, counts, len(texts), vocabulary)
     ids, _ = language_model._WordCoder(vocabulary).encode(" ".join(texts).split())
     used = np.unique(ids)
-    untrained = language_model.AttentionModel(len(vocabulary.pieces), language_model.CLASSES).weights["token"]
+    untrained = language_model.AttentionModel(len(vocabulary.pieces)).weights["token"]
     assert (model.attention.weights["token"][used] != untrained[used]).any(axis=1).all()
 
 
+def test_gradients_of_the_attention_model_follow_its_log_chances():
+    random = np.random.default_rng(5)
+    model = AttentionModel(40)
+    tokens, classes = random.integers(0, 40, (6, WINDOW)), random.integers(0, GROUPS * MEMBERS, (6, WINDOW))
+    scored = random.random((6, WINDOW)) < 0.7
+    model.weights = {name: value.astype(np.float64) for name, value in model.weights.items()}
+    used, gradient = model.gradients(tokens, classes, scored)
+    for name, value in model.weights.items():
+        rows = used if name == "token" else np.arange(len(value))
+        for at in random.integers(0, gradient[name].size, 5):
+            place = (rows[np.unravel_index(at, gradient[name].shape)[0]], *np.unravel_index(at, gradient[name].shape)[1:])
+            loss = []
+            for step in (1e-3, -1e-3):
+                value[place] += step
+                loss.append(-model.log_chance(tokens, classes, scored).mean())
+                value[place] -= step
+            assert (loss[0] - loss[1]) / 2e-3 == pytest.approx(gradient[name].ravel()[at], abs=2e-5)
+
+
+def test_chances_of_all_classes_sum_to_one():
+    model = AttentionModel(40)
+    tokens, scored = np.arange(WINDOW)[None], np.arange(WINDOW)[None] == 7
+    for factor in (1, 1000):
+        # Very large weights need their scores shifted.
+        model.weights["group"] *= factor
+        chances = [np.exp(model.log_chance(tokens, np.full((1, WINDOW), number), scored)[0]) for number in range(GROUPS * MEMBERS)]
+        assert sum(chances) == pytest.approx(1, abs=1e-4)
+
+
 def test_url_verdicts(spark):
     link = '<a href="http://bad.net/x">'
     rows = [(1, "http://A.Good.org/x?y", ""), (2, "http://bad.net/en/1", ""), (3, "https://friend.com", link), (4, None, None), (5, "no url", ""), (6, "http://good.org/no/1#a", "")]
