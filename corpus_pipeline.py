@@ -18,7 +18,7 @@ from feedsync.session import checkpoint_dir, configure
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop null texts and texts without a letter, and fill in the language of documents that lack one."""
+    """Identify the language of every text; drop null texts and texts without a letter."""
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 

@@ -21,6 +21,9 @@ MAX_LANGUAGES = 400
 
 UNDETERMINED = "und"
 
+# From this score on, the language found in a text overrules another one that it is labelled with.
+SURE = 0.9
+
 # Families of common languages, by ISO 639-1 code. Any other code is a family of its own.
 FAMILIES = {
     "Romance": "ca es fr gl it oc pt ro",
@@ -169,20 +172,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, language: str = "lang", text: str = "text") -> DataFrame:
-    """The rows of `docs` whose text has a letter, with a missing `language` filled by the predicted one.
+    """The rows of `docs` whose text has a letter, with `language` as identified from every whole text.
 
-    A language that is given stays, as do all other columns. One that the model
-    cannot tell, as without any labelled row, stays missing.
+    A given language stays where the model is not SURE of another one. Without
+    any labelled row the model cannot tell languages, and all stay as they are.
+    Other columns are kept.
     """
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-        batch = batch.filter(pa.array(~_wordless(batch.column(text))))
+        found, score = _identify(batch.column(text), model)
         given = batch.column(language)
-        missing = np.flatnonzero(given.is_null().to_numpy(zero_copy_only=False))
-        if len(missing):
-            found, _ = _identify(batch.column(text).take(pa.array(missing)), model)
-            filled = np.array(given.to_pylist(), object)
-            filled[missing] = np.where(found == UNDETERMINED, None, found)
-            batch = batch.set_column(batch.schema.get_field_index(language), language, pa.array(filled, given.type))
-        return batch
+        missing = given.is_null().to_numpy(zero_copy_only=False)
+        told = (found != UNDETERMINED) & (missing | (score >= SURE))
+        settled = np.where(told, found, np.array(given.to_pylist(), object))
+        batch = batch.set_column(batch.schema.get_field_index(language), language, pa.array(settled, given.type))
+        return batch.filter(pa.array(~_wordless(batch.column(text))))
 
     return map_blocks(docs, keep, docs.schema, text)

@@ -222,6 +222,18 @@ def test_missing_languages_are_filled_and_unlabelled_texts_kept(spark):
     assert {(row["doc_id"], row["lang"]) for row in kept} == {(i, None) for i in range(200)}
 
 
+def test_every_text_is_identified_even_if_labelled(spark):
+    syllables = {"en": ["the", "ing", "wh"], "de": ["sch", "ung", "ß"]}
+    r = random.Random(5)
+    texts = [" ".join("".join(r.choices(syllables[("en", "de")[i % 2]], k=3)) for _ in range(40)) for i in range(200)]
+    # The first four are mislabelled on purpose; the last could be either, so its label stands.
+    rows = [(i, text, ("en", "de")[(i + (i < 4)) % 2]) for i, text in enumerate(texts)] + [(200, texts[4] + " " + texts[5], "de"), (201, texts[4] + " " + texts[5], "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train_language_model(docs.where("doc_id between 4 and 199"))
+    kept = {row["doc_id"]: row["lang"] for row in language_id.keep_identified(docs, model).collect()}
+    assert kept == {i: ("en", "de")[i % 2] for i in range(200)} | {200: "de", 201: "en"}
+
+
 def test_base_scores_and_totals_of_the_language_model(spark, vocabulary):
     import math
     from collections import Counter
