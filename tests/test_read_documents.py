@@ -1,7 +1,11 @@
 """Reading landed YAML files: scalar text kept as written, errors per file, folder and table sources."""
 
 import datetime as dt
+import tracemalloc
 
+import pyarrow as pa
+
+from feedsync.functions.yaml_reader import read_document
 from feedsync.sources.documents import read_documents, read_yaml_folder
 from feedsync.plans.imports import run_import
 from feedsync.schemas import YAML_FILE_SCHEMA
@@ -117,3 +121,32 @@ def test_folder_source(spark, tmp_path):
     assert got["one"]["feeds"][0]["description"] == "line one\nline two\n"
     sizes = {r["path"].rsplit("/", 1)[1]: r["size_bytes"] for r in files.collect()}
     assert sizes["one.yaml"] == len(GOOD.encode())
+
+
+def test_a_long_document_is_read_item_by_item():
+    # Made-up items.
+    item = "  - slug: s{0}\n    name: n{0}\n    author:\n      name: a{0}\n    tags: [x{0}, y{0}]\n    description: d{0}\n"
+    text = "version: 2024-03-01\nfeeds:\n" + "".join(item.format(i) for i in range(5000))
+    tracemalloc.start()
+    feeds = read_document(text)["feeds"]
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(feeds) == 5000 and feeds[4999]["tags"] == ["x4999", "y4999"]
+    assert peak < 1.5 * kept
+
+
+def test_aliases_and_repeated_keys_in_any_item():
+    text = "version: 2024-03-01\nfeeds:\n  - &a {slug: a, name: n, tags: &t [x]}\n  - {slug: b, tags: *t}\n  - *a\n"
+    assert [(item["slug"], item["tags"]) for item in read_document(text)["feeds"]] == [("a", ["x"]), ("b", ["x"]), ("a", ["x"])]
+    text = "version: 2024-03-01\nfeeds:\n  - {slug: a, author: {name: b, name: c}}\n  - {slug: b}\n"
+    assert read_document(text) == {"version_text": "2024-03-01", "feeds": None, "error": "repeated key 'name' at line 3"}
+
+
+def test_python_workers_get_small_batches_of_large_files(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    files = spark.range(0, 3000, 1, 1).selectExpr("repeat('abcdefghij', 1000) AS content")
+    found = [row["size"] for row in files.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 5_000_000
