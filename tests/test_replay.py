@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedsync import jobs
+from feedsync.plans.history import overwritten_edits
 from feedsync.plans.publish import publish_sync
-from feedsync.schemas import CHANGE_SCHEMA, KEY
+from feedsync.schemas import CHANGE_SCHEMA, FEED_SCHEMA, KEY
 
 STATE = ["yaml_position", *brute.CONTENT]
 
@@ -70,7 +71,7 @@ def test_deletes_that_depend_on_documents(spark, tmp_path):
     rows = [dict.fromkeys([f.name for f in CHANGE_SCHEMA.fields]) | {"seq": i, "change_ts": ts, "op": op, "resource_name": r, "slug": s, "name": "n"}
             for i, (ts, op, r, s) in enumerate(changes)]
     from pyspark.sql.pandas.types import to_arrow_schema
-    from feedsync.schemas import FEED_SCHEMA, STATE_SCHEMA, TAG_SCHEMA, YAML_FILE_SCHEMA
+    from feedsync.schemas import STATE_SCHEMA, TAG_SCHEMA, YAML_FILE_SCHEMA
     texts = [{"path": path, "modified_at": at, "size_bytes": 0, "content": f"version: {version}\nfeeds: [{{slug: {slug}, name: n}}]"} for path, at, version, slug in files]
     for name, schema, data in (("feed_changes", CHANGE_SCHEMA, rows), ("yaml_files", YAML_FILE_SCHEMA, texts), ("feed_rows", FEED_SCHEMA, []),
                                ("feed_tags", TAG_SCHEMA, []), ("resource_states", STATE_SCHEMA, [])):
@@ -79,6 +80,22 @@ def test_deletes_that_depend_on_documents(spark, tmp_path):
     assert [verdicts[f[0]] for f in files] == ["conflict", "accepted"] * 2 + ["accepted", "conflict"] * 2
 
 
+def test_overwritten_edits_shuffle_the_texts_of_feeds_once(spark):
+    # Made-up writes: the document lists slug "a" twice, and of two deletes in a row only the first removes a feed.
+    day = lambda n: dt.datetime(2024, 1, n)
+    edits = [(1, day(1), "upsert", "a", "old"), (2, day(1), "upsert", "b", "same"), (3, day(1), "delete", "c", None),
+             (4, day(2), "delete", "c", None), (5, day(1), "delete", "d", None), (6, day(4), "upsert", "a", "later")]
+    edits = spark.createDataFrame([(seq, at, op, "r", slug, 0, name, *[None] * 5) for seq, at, op, slug, name in edits], CHANGE_SCHEMA)
+    listed = [("a", 0, "old"), ("a", 1, "new"), ("b", 2, "same"), ("c", 3, "n"), ("d", 4, "n")]
+    items = spark.createDataFrame([("r", slug, place, name, *[None] * 5, "f.yaml", day(3)) for slug, place, name in listed],
+                                  "resource_name string, slug string, yaml_position int, name string, youtube_url string, description string, "
+                                  "author_name string, author_wikipedia_fr_url string, tag_names array<string>, path string, modified_at timestamp_ntz")
+    feeds = spark.createDataFrame([("r", "c", 0, "n", *[None] * 5)], FEED_SCHEMA)
+    found = overwritten_edits(edits, items, feeds)
+    assert {(r["seq"], r["op"], r["path"], tuple(r["differing"])) for r in found.collect()} == {(1, "upsert", "f.yaml", ("name",)), (3, "delete", "f.yaml", ())}
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
+
+
 def test_feed_history(spark, folder):
     found = {(r["resource_name"], r["slug"], r["state_no"]): (r["valid_from"], r["valid_to"], {c: r[c] for c in STATE})
              for r in jobs.feed_history(spark, folder).collect()}
