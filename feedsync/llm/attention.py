@@ -26,6 +26,11 @@ def _exponentials(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores, out=scores)
 
 
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+
+
 def _turned(blocks: np.ndarray) -> np.ndarray:
     """Each matrix transposed, as a copy, which multiplies faster than a view."""
     return np.ascontiguousarray(blocks.transpose(0, 2, 1))
@@ -43,23 +48,29 @@ class AttentionModel:
         # Sums of squared gradients: what has been learned from much moves less in `refine`.
         self.squares = {name: np.zeros_like(value) for name, value in self.weights.items()}
 
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """Query with key, and value with out, as one matrix each: nothing stands between the two, so one product does for both."""
+        w = self.weights
+        return w["query"] @ w["key"].T * WIDTH ** -0.5, w["value"] @ w["out"]
+
     def forward(self, tokens: np.ndarray) -> dict[str, np.ndarray]:
         """All layers for windows of token ids; `h` holds what each place tells about the next token."""
         w = self.weights
+        match, carry = self.joined()
         x = w["token"].take(tokens, axis=0)
         x += w["place"][:tokens.shape[1]]
         # One product over all windows is much faster than one for each.
         apply = lambda values, weight: (values.reshape(-1, WIDTH) @ weight).reshape(values.shape)
-        q, k, v = apply(x, w["query"] * WIDTH ** -0.5), apply(x, w["key"]), apply(x, w["value"])
-        a = q @ _turned(k)
+        q, turned = apply(x, match), _turned(x)
+        a = q @ turned
         a += _MASK[:tokens.shape[1], :tokens.shape[1]]
         # Scores stay small; the clip only guards against overflow.
         np.exp(np.minimum(a, 60, out=a), out=a)
         a /= (a @ np.ones(tokens.shape[1], np.float32))[..., None]
-        mixed = a @ v
-        h = apply(mixed, w["out"])
+        mixed = a @ x
+        h = apply(mixed, carry)
         h += x
-        return {"x": x, "q": q, "k": k, "v": v, "a": a, "mixed": mixed, "h": h}
+        return {"x": x, "turned": turned, "q": q, "a": a, "mixed": mixed, "h": h}
 
     def choices(self, last: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
         """Scores of all groups and of the members of each class's own group, for rows of `h` sorted by group.
@@ -67,8 +78,10 @@ class AttentionModel:
         `order` sorts the rows, and `bounds` are the borders of the groups.
         """
         w = self.weights
-        order = np.argsort(classes // MEMBERS, kind="stable")
-        group, member = np.divmod(classes[order], MEMBERS)
+        group, member = np.divmod(classes, MEMBERS)
+        # Small numbers are sorted much faster.
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        group, member = group.take(order), member.take(order)
         last = last.take(order, axis=0)
         bounds = np.searchsorted(group, np.arange(GROUPS + 1))
         inner = w["member_bias"].take(group, axis=0)
@@ -92,6 +105,7 @@ class AttentionModel:
     def gradients(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The distinct tokens, and the gradient of the mean loss over the scored places for their rows and every other weight."""
         w, f = self.weights, self.forward(tokens)
+        match, carry = self.joined()
         fold = lambda array: array.reshape(-1, WIDTH)
         at = np.flatnonzero(scored)
         c = self.choices(fold(f["h"]).take(at, axis=0), classes.ravel().take(at))
@@ -101,33 +115,38 @@ class AttentionModel:
             e *= (1 / (max(len(at), 1) * (e @ np.ones(e.shape[1], np.float32))))[:, None]
             e[rows, picked] -= 1 / max(len(at), 1)
         dlast = c["outer"] @ w["group"].T
+        # A product with ones sums up rows faster than sum().
+        ones = np.ones(max(len(at), len(tokens)), np.float32)
         dmember, dmember_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
         for g in np.flatnonzero(np.diff(bounds)):
             mine = slice(bounds[g], bounds[g + 1])
             dlast[mine] += c["inner"][mine] @ w["member"][g].T
             dmember[g] = last[mine].T @ c["inner"][mine]
-            dmember_bias[g] = c["inner"][mine].sum(axis=0)
+            dmember_bias[g] = ones[mine] @ c["inner"][mine]
         dh = np.zeros_like(f["h"])
         fold(dh)[at[c["order"]]] = dlast
-        dmixed = (fold(dh) @ w["out"].T).reshape(dh.shape)
-        ds = dmixed @ _turned(f["v"])
+        dmixed = (fold(dh) @ carry.T).reshape(dh.shape)
+        ds = dmixed @ f["turned"]
         # Each row of `a` sums up to 1, so the mean of `ds` under it is the product of the mixed values.
         ds -= np.einsum("bij,bij->bi", dmixed, f["mixed"])[..., None]
         ds *= f["a"]
-        dq, dk, dv = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ dmixed
-        scale = WIDTH ** -0.5
-        dx = fold(dh) + fold(dq) @ (w["query"] * scale).T
-        dx += fold(dk) @ w["key"].T
-        dx += fold(dv) @ w["value"].T
-        order = np.argsort(tokens, axis=None)
-        ordered = tokens.ravel()[order]
-        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        x = fold(f["x"])
-        places = dx.reshape(dh.shape).sum(axis=0)
+        dq = fold(ds @ f["x"])
+        # A place is seen by later ones both as what they match and as what they mix in.
+        dx = fold(np.concatenate([f["a"], ds], axis=1).transpose(0, 2, 1) @ np.concatenate([dmixed, f["q"]], axis=1))
+        dx += fold(dh)
+        dx += dq @ match.T
+        ids = tokens.ravel()
+        order = np.argsort(ids.astype(np.uint16) if len(w["token"]) <= 1 << 16 else ids, kind="stable")
+        ordered = ids.take(order)
+        starts = _runs(ordered)
+        x, scale = fold(f["x"]), WIDTH ** -0.5
+        dmatch, dcarry = x.T @ dq, fold(f["mixed"]).T @ fold(dh)
+        places = np.zeros_like(w["place"])
+        places[:tokens.shape[1]] = (ones[:len(tokens)] @ dx.reshape(len(tokens), -1)).reshape(-1, WIDTH)
         return ordered[starts], {
-            "token": np.add.reduceat(dx[order], starts), "place": np.pad(places, ((0, WINDOW - len(places)), (0, 0))),
-            "query": x.T @ fold(dq) * scale, "key": x.T @ fold(dk), "value": x.T @ fold(dv),
-            "out": fold(f["mixed"]).T @ fold(dh), "group": last.T @ c["outer"], "group_bias": c["outer"].sum(axis=0),
+            "token": np.add.reduceat(dx.take(order, axis=0), starts), "place": places,
+            "query": dmatch @ w["key"] * scale, "key": dmatch.T @ w["query"] * scale, "value": dcarry @ w["out"].T,
+            "out": w["value"].T @ dcarry, "group": last.T @ c["outer"], "group_bias": ones[:len(at)] @ c["outer"],
             "member": dmember, "member_bias": dmember_bias}
 
     def train(self, tokens: np.ndarray, classes: np.ndarray, scored: np.ndarray, steps: int = 1000, batch: int = 256, rate: float = 0.03) -> None:
@@ -154,9 +173,15 @@ class AttentionModel:
         for rows in np.array_split(order, -(-len(tokens) // batch)):
             used, gradient = self.gradients(tokens[rows], classes[rows], scored[rows])
             for name, g in gradient.items():
-                at = used if name == "token" else slice(None)
-                self.squares[name][at] += g ** 2
-                self.weights[name][at] -= rate * g / (np.sqrt(self.squares[name][at]) + 1e-8)
+                at = used if name == "token" else np.arange(len(g))
+                squares = self.squares[name].take(at, axis=0)
+                squares += g * g
+                self.squares[name][at] = squares
+                np.sqrt(squares, out=squares)
+                squares += 1e-8
+                g *= rate
+                g /= squares
+                self.weights[name][at] = self.weights[name].take(at, axis=0) - g
 
     def rows(self) -> np.ndarray:
         """All weights as rows of WIDTH numbers, those of the tokens first."""

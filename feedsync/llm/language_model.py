@@ -37,6 +37,18 @@ FREQUENT_WORDS = 100_000
 _BATCH = 192
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, a place of each, and each value's index among them; only distinct values are sorted."""
+    found = pa.array(values).dictionary_encode()
+    distinct, number = found.dictionary.to_numpy(), found.indices.to_numpy()
+    order = np.argsort(distinct)
+    index = np.empty(len(order), np.int64)
+    index[order] = np.arange(len(order))
+    one = np.empty(len(order), np.int64)
+    one[number] = np.arange(len(number))
+    return distinct[order], one[order], index[number]
+
+
 class _WordCoder:
     """Subword ids of the words of a block; a word seen before in the same task is not encoded again."""
 
@@ -53,12 +65,22 @@ class _WordCoder:
         """Hashes of the distinct words, a function that spells those at given places, each word's index among them, and each text's first word."""
         data = LOWER[data]
         starts, ends, first = words(data, offsets)
-        hashes, one, inverse = np.unique(SubstringHashes(data).of(starts, ends), return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        return hashes, lambda at: [raw[a:b].decode() for a, b in zip(starts[one[at]].tolist(), ends[one[at]].tolist())], inverse, first
+        hashes, one, inverse = _distinct(SubstringHashes(data).of(starts, ends))
+
+        def spell(at) -> pa.Array:
+            begin, sizes = starts[one[at]], (ends - starts)[one[at]]
+            borders = np.concatenate([[0], np.cumsum(sizes)])
+            letters = data[np.repeat(begin - borders[:-1], sizes) + np.arange(borders[-1])]
+            return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(letters))
+
+        return hashes, spell, inverse, first
 
     def encode(self, spellings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of words, and each word's start plus the end of the last."""
+        if not any(SPACE_MARK in word for word in spellings):
+            # Each word is one segment.
+            ids, sizes = self.coder.encode_segments([SPACE_MARK + word for word in spellings])
+            return ids, np.concatenate([[0], np.cumsum(sizes)])
         ids, bounds = self.coder.encode(spellings)
         # The coder closes every text with an end id; here only whole texts end.
         return np.delete(ids, bounds[1:] - 1), bounds - np.arange(len(bounds))
@@ -70,7 +92,7 @@ class _WordCoder:
         at = np.searchsorted(self.hashes, hashes)
         new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
-            ids, bounds = self.encode(spell(new))
+            ids, bounds = self.encode(spell(new).to_pylist())
             self.numbers = np.insert(self.numbers, at[new], len(self.bounds) - 1 + np.arange(len(new)))
             self.hashes = np.insert(self.hashes, at[new], hashes[new])
             self.ids, self.bounds = np.concatenate([self.ids, ids]), np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
@@ -136,16 +158,16 @@ class LanguageModel:
 
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`word` (hash), `uses` and subword `ids` of every distinct word of the texts."""
+    """`word` (hash), `text` and `uses` of every distinct word of the texts."""
     coder = _WordCoder(vocabulary)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, spell, inverse, _ = coder.distinct(*utf8(batch.column("text")))
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(spell(slice(None)), pa.string()), pa.array(np.bincount(inverse, minlength=len(hashes)))],
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), spell(slice(None)), pa.array(np.bincount(inverse, minlength=len(hashes)))],
                                           ["word", "text", "uses"])
 
     return (map_blocks(docs.select("text"), count, "word long, text string, uses long")
-            .groupBy("word").agg(F.first("text").alias("text"), F.sum("uses").alias("uses")))
+            .groupBy("word", "text").agg(F.sum("uses").alias("uses")))
 
 
 def _subword_counts(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -210,9 +232,10 @@ def _count_company(docs: DataFrame, uses: np.ndarray, vocabulary: Vocabulary) ->
             ids, first = _unpack(batch.column("ids"), kind)
             before = _before(ids, first, vocabulary.end_id)
             for one, other, side in ((before, ids, 0), (ids, before, NEIGHBOURS)):
-                near = column[other]
-                known = near >= 0
-                np.add.at(company, one[known] * width + near[known] + side, 1)
+                near = column.take(other)
+                known = np.flatnonzero(near >= 0)
+                # A one of the counts' own type is added without conversions.
+                np.add.at(company, one.take(known) * width + near.take(known) + side, company.dtype.type(1))
         cells = np.flatnonzero(company)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(company[cells], pa.int64())], ["cell", "uses"])
 

@@ -33,6 +33,14 @@ codecs.register_error("feedsync-each-byte", _each_byte)
 KEPT_SEGMENTS = 400_000
 
 
+# Slots by which pairs are looked up: several times as many as a vocabulary has pairs.
+_SLOT_BITS = 20
+
+
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 class _Numbering(dict):
     """Numbers its keys in the order in which they are first looked up."""
 
@@ -66,6 +74,7 @@ class SubwordCoder:
             if piece[:cut] in texts and piece[cut:] in texts)
         self.pairs, self.merged, self.ranks = (np.array(column, np.int64) for column in zip(*pairs))
         self.ranks = self.ranks.astype(np.int32)
+        self.slots = None
         raw = [bytes([i - self.first_byte]) if kind == "byte" else b"" if kind == "control" else
                " ⁇ ".encode() if kind == "unknown" else piece.replace(SPACE_MARK, " ").encode()
                for i, (piece, kind) in enumerate(zip(pieces, vocabulary.kinds))]
@@ -78,10 +87,23 @@ class SubwordCoder:
         """Drop the segments encoded so far."""
         self.numbers, self.ids, self.sizes = _Numbering(), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _slots(self) -> np.ndarray:
+        """The place of the pair in each slot, -1 for slots that several share, and any place for empty ones."""
+        slot = _slot(self.pairs)
+        slots = np.zeros(1 << _SLOT_BITS, np.int64)
+        slots[slot] = np.arange(len(slot))
+        slots[np.bincount(slot, minlength=len(slots)) > 1] = -1
+        return slots
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of each pair's merge, the lowest first, and the pair's place in the table."""
         key = np.where((left < 0) | (right < 0), -1, left * self.size + right)
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        if self.slots is None:
+            self.slots = self._slots()
+        # Most pairs are found, or known to have no merge, by one look at their slot.
+        at = self.slots.take(_slot(key))
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.minimum(np.searchsorted(self.pairs, key[shared]), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.ranks[at], _NO_PAIR), at
 
     def encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,9 +114,12 @@ class SubwordCoder:
         """
         points = np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32).astype(np.int64)
         lengths = np.fromiter(map(len, segments), np.int64, len(segments))
-        known, inverse = np.unique(points, return_inverse=True)
         # A character without a piece is held as a negative number; it never merges.
-        symbols = np.array([self.letters.get(p, -p - 1) for p in known.tolist()], np.int64)[inverse]
+        by_point = np.zeros(points.max(initial=0) + 1, np.int64)
+        by_point[points] = 1
+        known = np.flatnonzero(by_point)
+        by_point[known] = [self.letters.get(p, -p - 1) for p in known.tolist()]
+        symbols = by_point[points]
         owner = np.repeat(np.arange(len(segments)), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         # Each symbol holds the rank of its pair with the next one; a merge changes only the pairs beside it.

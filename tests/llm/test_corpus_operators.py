@@ -263,6 +263,23 @@ def test_the_language_model_learns_from_every_text(spark, vocabulary, monkeypatc
     assert (model.attention.weights["token"][used] != untrained[used]).any(axis=1).all()
 
 
+def test_distinct_values_come_in_order_with_a_place_of_each():
+    values = np.random.default_rng(3).integers(0, 50, 400).astype(np.uint64) << np.uint64(58)
+    for some in (values, values[:0]):
+        distinct, one, inverse = language_model._distinct(some)
+        assert distinct.tolist() == sorted(set(some.tolist()))
+        assert some[one].tolist() == distinct.tolist() and distinct[inverse].tolist() == some.tolist()
+
+
+def test_merges_are_found_in_shared_slots_too(vocabulary):
+    coder = subwords.SubwordCoder(vocabulary)
+    left, right = np.divmod(coder.pairs, coder.size)
+    ranks, at = coder._rank(left, right)
+    assert (coder._slots() < 0).any() and (at == np.arange(len(at))).all() and (ranks == coder.ranks).all()
+    other = np.setdiff1d(np.arange(-1, 20000), coder.pairs)
+    assert (coder._rank(other // coder.size, other % coder.size)[0] == subwords._NO_PAIR).all()
+
+
 def test_gradients_of_the_attention_model_follow_its_log_chances():
     random = np.random.default_rng(5)
     model = AttentionModel(40)
